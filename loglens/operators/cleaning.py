@@ -152,6 +152,44 @@ def clean_rows(
     return with_city.select(*schemas.CLEAN_COLUMNS)
 
 
+def _outcome(keywords, fields: int) -> Column:
+    has_keyword = F.coalesce(contains_any(F.col("url"), keywords), F.lit(False))
+    return (
+        F.when(~has_keyword, F.lit("no_keyword"))
+        .when(F.col("n_fields") != fields, F.lit("field_count"))
+        .otherwise(F.coalesce(F.col("reject_reason"), F.lit(settings.KEPT_OUTCOME)))
+    )
+
+
+def staged_outcomes(
+    formatted: DataFrame,
+    keywords=settings.CONTENT_KEYWORDS,
+    prefix: str = settings.SITE_PREFIX,
+    fields: int = 4,
+) -> DataFrame:
+    """Formatted lines with ``outcome`` and the typed helper columns kept.
+
+    Feed the result to ``clean_from_staged`` to get clean rows without
+    classifying the lines a second time.
+    """
+    return with_reject_reason(formatted, prefix).withColumn("outcome", _outcome(keywords, fields))
+
+
+def clean_from_staged(staged: DataFrame, ranges: DataFrame, validate_ranges: bool = True) -> DataFrame:
+    """Clean rows of lines whose ``outcome`` is ``kept``, with the city added."""
+    rows = staged.where(F.col("outcome") == settings.KEPT_OUTCOME).select(
+        "url",
+        F.col(CMS_TYPE).alias("cmsType"),
+        F.col(CMS_ID).alias("cmsId"),
+        F.col("_traffic").alias("traffic"),
+        "ip",
+        "time",
+        day_of_local_time(F.col("time")).alias("dt"),
+    )
+    with_city = enrich_ip_city(rows, ranges, "ip", "city", validate=validate_ranges)
+    return with_city.select(*schemas.CLEAN_COLUMNS)
+
+
 def with_outcome(
     formatted: DataFrame,
     keywords=settings.CONTENT_KEYWORDS,
@@ -163,14 +201,8 @@ def with_outcome(
     ``no_keyword``, ``field_count``, a reject reason, or ``kept`` - tested in
     that order.  Needs the columns of ``parse_formatted_lines``.
     """
-    staged = with_reject_reason(formatted, prefix)
-    has_keyword = F.coalesce(contains_any(F.col("url"), keywords), F.lit(False))
-    outcome = (
-        F.when(~has_keyword, F.lit("no_keyword"))
-        .when(F.col("n_fields") != fields, F.lit("field_count"))
-        .otherwise(F.coalesce(F.col("reject_reason"), F.lit(settings.KEPT_OUTCOME)))
-    )
-    return _drop_helpers(staged.withColumn("outcome", outcome)).drop("reject_reason")
+    staged = staged_outcomes(formatted, keywords, prefix, fields)
+    return _drop_helpers(staged).drop("reject_reason")
 
 
 def reject_summary(outcomes: DataFrame) -> DataFrame:
@@ -194,12 +226,12 @@ def line_accounting(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_rejected_lines(outcomes: DataFrame) -> DataFrame:
+def quarantine_rejected_lines(outcomes: DataFrame, origin=("file", "line_no")) -> DataFrame:
     """Lines passing both filters but rejected, with their reason and origin.
 
-    Needs ``file``, ``line_no``, ``value`` and ``outcome``.
-    Columns: ``file, line_no, value, reason``.
+    Needs the ``origin`` columns, ``value`` and ``outcome``.
+    Columns: the origin columns, ``value``, ``reason``.
     """
     outcome = F.col("outcome")
     rejected = ~outcome.isin(*settings.FILTER_OUTCOMES) & (outcome != settings.KEPT_OUTCOME)
-    return outcomes.where(rejected).select("file", "line_no", "value", outcome.alias("reason"))
+    return outcomes.where(rejected).select(*origin, "value", outcome.alias("reason"))

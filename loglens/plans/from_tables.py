@@ -60,6 +60,13 @@ def formatted_log(spark: SparkSession, folder: str) -> DataFrame:
     return formatted_rows(_raw(spark, folder).select("file", "line_no", "value"))
 
 
+def raw_log_daily_report(spark: SparkSession, folder: str, day: str = REPORT_DAY, kind: str = "video") -> DataFrame:
+    """One day's videos ranked by hits straight from raw lines (format, clean, count)."""
+    from loglens.plans.jobs import raw_log_daily_report as report
+
+    return report(_raw(spark, folder).select("value"), _ranges(spark, folder), day, kind)
+
+
 def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per day that sit in a later hourly file than their own time."""
     return delivery.late_line_report(_raw(spark, folder))

@@ -500,13 +500,20 @@ tsv AS (
 located AS (SELECT typed.*, {_ip_number("typed.ip")} AS ipnum FROM typed WHERE reason IS NULL),
 clean AS (
   SELECT l.url, t_type AS cmsType, t_id AS cmsId, CAST(l.traffic AS BIGINT) AS traffic, l.ip,
-    CASE WHEN r.ip_start IS NOT NULL THEN r.city ELSE 'unknown' END AS city, l.time, t_dt AS dt
+    CASE WHEN r.ip_start IS NOT NULL THEN r.city ELSE 'unknown' END AS city, l.time, t_dt AS dt,
+    l.file AS src_file
   FROM located l LEFT JOIN ip_ranges r ON l.ipnum BETWEEN r.ip_start AND r.ip_end
 )"""
 
 RAW_TO_CLEAN_JOB = f"""
 {_RAW_CLEAN}
-SELECT * FROM clean
+SELECT url, cmsType, cmsId, traffic, ip, city, time, dt FROM clean
+"""
+
+# Raw lines cleaned, keeping the raw file each clean row came from.
+RAW_CLEAN_ROWS_WITH_FILE = f"""
+{_RAW_CLEAN}
+SELECT url, cmsType, cmsId, traffic, ip, city, time, dt, src_file FROM clean
 """
 
 RAW_LOG_DAILY_REPORT = f"""
@@ -515,3 +522,9 @@ SELECT dt, cmsId, count(*) AS times,
   CAST(row_number() OVER (ORDER BY count(*) DESC, cmsId ASC) AS INTEGER) AS position
 FROM clean WHERE dt = '{REPORT_DAY}' AND cmsType = 'video' GROUP BY dt, cmsId
 """
+
+# Address and local log time of every raw line with enough tokens.
+RAW_LINE_TIMES = f"""
+WITH {_RAW_TOKENS}, {_RAW_TIMES}
+SELECT file, line_no, ip, log_time FROM raw_times
+"""

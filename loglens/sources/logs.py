@@ -1,6 +1,6 @@
 """Sources: text log folders, the formatted log, the clean table, delimited text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens import schemas
@@ -21,7 +21,12 @@ def _plain_path(path: str) -> str:
     return path.rstrip("/")
 
 
-def read_log_lines(spark: SparkSession, root: str, relative_file: bool = True) -> DataFrame:
+def read_log_lines(
+    spark: SparkSession,
+    root: str,
+    relative_file: bool = True,
+    line_numbers: bool = False,
+) -> DataFrame:
     """Read every text file under ``root`` (subfolders included), one row per line.
 
     Lines end at ``\\n``; a carriage return just before it belongs to the line
@@ -29,7 +34,12 @@ def read_log_lines(spark: SparkSession, root: str, relative_file: bool = True) -
     give an empty ``value``.  ``file`` is the path of the file the line came from,
     relative to ``root`` when ``relative_file`` is set.
 
-    Columns: ``file STRING, value STRING``.
+    With ``line_numbers`` a 1-based ``line_no`` is added: lines keep their
+    order within a file's splits, and splits are numbered in file order, so a
+    row number over each file ordered by a monotonically increasing id counts
+    lines (one window group per file).
+
+    Columns: ``file STRING, value STRING`` (and ``line_no BIGINT``).
     """
     lines = (
         spark.read.option("recursiveFileLookup", "true")
@@ -42,7 +52,15 @@ def read_log_lines(spark: SparkSession, root: str, relative_file: bool = True) -
         anchor = _plain_path(root) + "/"
         position = F.instr(path, anchor)
         path = F.when(position > 0, path.substr(position + len(anchor), F.length(path))).otherwise(path)
-    return lines.select(path.alias("file"), strip_trailing_cr(F.col("value")).alias("value"))
+    rows = lines.select(path.alias("file"), strip_trailing_cr(F.col("value")).alias("value"))
+    if not line_numbers:
+        return rows
+    order = Window.partitionBy("file").orderBy("_seq")
+    return (
+        rows.withColumn("_seq", F.monotonically_increasing_id())
+        .withColumn("line_no", F.row_number().over(order).cast("bigint"))
+        .drop("_seq")
+    )
 
 
 def parse_formatted_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
