@@ -13,36 +13,32 @@ from pyspark.sql import functions as F
 
 from loglens import settings
 
-# Shape a readable log time must have before it is parsed: day of one or two
-# digits, capitalized English month abbreviation, four-digit year, two-digit
-# clock fields and a signed four-digit offset.
-_LOG_TIME_SHAPE = r"^\d{1,2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}$"
+# A readable log time: day of one or two digits, capitalized English month
+# abbreviation, four-digit year, two-digit clock fields, signed four-digit offset.
+_LOG_TIME_SHAPE = r"[0-9]{1,2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
 
-# Shape of normalized local time text.
-_LOCAL_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# The text after the first "[" (from the start when there is none) up to the
+# last "]", captured only when it has the shape above.
+_BRACKETED_LOG_TIME = (
+    r"(?s)^(?:[^\[]*\[|(?=[^\[]*$))(" + _LOG_TIME_SHAPE + r")\][^\]]*$"
+)
 
+# Shape of normalized local time text.
+_LOCAL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _epoch_ntz() -> Column:
     return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
 
 
-def bracketed_text(raw: Column) -> Column:
-    """Text after the first ``[`` (or from the start) up to the last ``]``.
+def log_time_epoch_seconds(raw: Column, pattern: str = settings.LOG_TIME_PATTERN) -> Column:
+    """Epoch seconds of a bracketed log time, NULL when it cannot be read.
 
-    NULL when there is no ``]`` after that start.
+    The bracketed text must have the exact log-time shape; impossible dates
+    such as 31 Feb do not parse.
     """
-    open_pos = F.instr(raw, "[")
-    close_from_end = F.instr(F.reverse(raw), "]")
-    close_pos = F.when(close_from_end > 0, F.length(raw) - close_from_end + 1)
-    return F.when(close_pos > open_pos, raw.substr(open_pos + 1, close_pos - open_pos - 1))
-
-
-def log_time_epoch_seconds(raw: Column, pattern: str = settings.LOG_TIME_PATTERN) -> Column:
-    """Epoch seconds of a bracketed log time, NULL when it cannot be read."""
-    inner = bracketed_text(raw)
-    parsed = F.when(inner.rlike(_LOG_TIME_SHAPE), F.try_to_timestamp(inner, F.lit(pattern)))
-    return F.unix_seconds(parsed)
+    inner = F.regexp_extract(raw, _BRACKETED_LOG_TIME, 1)
+    return F.unix_seconds(F.try_to_timestamp(inner, F.lit(pattern)))
 
 
 def epoch_seconds_to_local_text(seconds: Column, zone: str = settings.LOCAL_ZONE) -> Column:
@@ -78,19 +74,11 @@ def is_local_time_text(text: Column) -> Column:
 def local_time_seconds(text: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of local time text, on the wall clock.
 
-    Zone-free: the text is read as a calendar date plus a clock time, so a
-    daylight-saving gap of the session zone cannot shift it.  NULL when the text
-    is not a valid ``yyyy-MM-dd HH:mm:ss`` time.
+    Zone-free: the text is read with an explicit ``+0000`` offset, so a
+    daylight-saving gap of the session zone cannot shift it.  NULL when the
+    text is not a valid ``yyyy-MM-dd HH:mm:ss`` time.
     """
-    date = F.when(is_local_time_text(text), F.try_to_date(text.substr(1, 10), "yyyy-MM-dd"))
-    hour = text.substr(12, 2).cast("int")
-    minute = text.substr(15, 2).cast("int")
-    second = text.substr(18, 2).cast("int")
-    clock_ok = (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(
-        date.isNotNull() & clock_ok,
-        F.unix_date(date).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second,
-    )
+    return F.unix_seconds(F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")))
 
 
 def day_of_local_time(text: Column) -> Column:

@@ -9,14 +9,16 @@ query string, splits the path at ``/`` and reads the first two segments.
 split array is computed once per row and shared by every later test.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens import settings
-from loglens.functions.text import field, split_fields
+from loglens.functions.text import field, split_fields, whole_match
 
 # A content id is an optionally signed run of decimal digits.
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"[+-]?[0-9]+"
 
 # Columns added by ``with_url_class``.
 SHORT_URL = "_url_short"
@@ -36,12 +38,11 @@ def with_url_class(df: DataFrame, url_col: str = "url", prefix: str = settings.S
     """
     url = F.col(url_col)
     start = F.instr(url, prefix) + len(prefix)  # 1-based start of the path
-    path = F.substring_index(url.substr(start, F.length(url) + 1), "?", 1)
+    path = F.substring_index(url.substr(start, F.lit(2147483647)), "?", 1)
     staged = df.withColumns({SHORT_URL: (start - 1) > F.length(url), "_url_segs": split_fields(path, "/")})
     segs = F.col("_url_segs")
     two = F.size(segs) >= 2
-    raw_id = field(segs, 1)
-    parsed_id = F.when(raw_id.rlike(_SIGNED_DIGITS), raw_id.try_cast("bigint"))
+    parsed_id = whole_match(field(segs, 1), _SIGNED_DIGITS).try_cast("bigint")
     staged = staged.withColumns({"_url_two": two, "_url_parsed": parsed_id, "_url_first": field(segs, 0)})
     two_col = F.col("_url_two")
     return staged.withColumns(
@@ -55,11 +56,7 @@ def with_url_class(df: DataFrame, url_col: str = "url", prefix: str = settings.S
 
 def contains_any(text: Column, keywords) -> Column:
     """True when ``text`` contains at least one keyword, case-sensitively."""
-    condition = None
-    for word in keywords:
-        hit = text.contains(word)
-        condition = hit if condition is None else (condition | hit)
-    return condition
+    return text.rlike("|".join(re.escape(word) for word in keywords))
 
 
 def url_host(url: Column) -> Column:

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens import schemas, settings
+from loglens.functions.text import whole_match
 from loglens.functions.timefmt import day_of_local_time
 from loglens.functions.urls import BAD_ID, CMS_ID, CMS_TYPE, SHORT_URL, URL_CLASS_COLUMNS, contains_any, with_url_class
 from loglens.operators.geo import enrich_ip_city
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"[+-]?[0-9]+"
 
 
 def filter_content_urls(formatted: DataFrame, keywords=settings.CONTENT_KEYWORDS) -> DataFrame:
@@ -33,7 +34,7 @@ def filter_field_count(formatted: DataFrame, fields: int = 4) -> DataFrame:
 
 
 def _traffic_number(traffic: Column) -> Column:
-    return F.when(traffic.rlike(_SIGNED_DIGITS), traffic.try_cast("bigint"))
+    return whole_match(traffic, _SIGNED_DIGITS).try_cast("bigint")
 
 
 def _short_time(time: Column) -> Column:

@@ -133,8 +133,13 @@ def raw_as_formatted(raw: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFra
     address leaves three fields, a tab inside the URL shifts the fields).
     Columns of ``parse_formatted_lines``.
     """
-    fields = extract_access_fields(raw.select("value")).where(F.col("reject_reason").isNull())
-    rest = fields.withColumn("_rest", split_fields(F.concat_ws("\t", "url", "traffic", "ip"), "\t"))
+    tokens = raw.select(split_fields(F.col("value"), " ").alias("_tokens"))
+    tokens = tokens.where(F.size("_tokens") >= settings.RAW_MIN_TOKENS)
+    token = lambda i: array_field(F.col("_tokens"), i)
+    url = F.replace(token(settings.RAW_URL_TOKEN), F.lit('"'), F.lit(""))
+    line_rest = F.concat_ws("\t", url, token(settings.RAW_TRAFFIC_TOKEN), token(settings.RAW_IP_TOKEN))
+    raw_time = F.concat(token(settings.RAW_TIME_TOKENS[0]), F.lit(" "), token(settings.RAW_TIME_TOKENS[1]))
+    rest = tokens.select(raw_time.alias("time"), split_fields(line_rest, "\t").alias("_rest"))
     return rest.select(
         normalize_log_time(F.col("time"), zone).alias("time"),
         array_field(F.col("_rest"), 0).alias("url"),

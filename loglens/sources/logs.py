@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens import schemas
-from loglens.functions.text import field, split_fields, strip_trailing_cr
+from loglens.functions.text import field, only_separators, split_fields, strip_trailing_cr
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,13 +75,15 @@ def parse_formatted_lines(lines: DataFrame, value_col: str = "value") -> DataFra
     keep = [c for c in lines.columns if c != value_col]
     staged = lines.withColumn("_fields", split_fields(F.col(value_col), "\t"))
     fields = F.col("_fields")
+    # A line of tabs only has no field left at all.
+    no_field = only_separators(F.col(value_col), "\t")
     return staged.select(
         *keep,
-        field(fields, 0).alias("time"),
+        F.when(~no_field, field(fields, 0)).alias("time"),
         field(fields, 1).alias("url"),
         field(fields, 2).alias("traffic"),
         field(fields, 3).alias("ip"),
-        F.size(fields).alias("n_fields"),
+        F.when(no_field, F.lit(0)).otherwise(F.size(fields)).alias("n_fields"),
     )
 
 
