@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens import settings
+from loglens.functions.once import with_columns_once
 from loglens.functions.text import field, split_fields, whole_match
 
 # A content id is an optionally signed run of decimal digits.
@@ -39,7 +40,7 @@ def with_url_class(df: DataFrame, url_col: str = "url", prefix: str = settings.S
     url = F.col(url_col)
     start = F.instr(url, prefix) + len(prefix)  # 1-based start of the path
     path = F.substring_index(url.substr(start, F.lit(2147483647)), "?", 1)
-    staged = df.withColumns({SHORT_URL: (start - 1) > F.length(url), "_url_segs": split_fields(path, "/")})
+    staged = with_columns_once(df, {SHORT_URL: (start - 1) > F.length(url), "_url_segs": split_fields(path, "/")})
     segs = F.col("_url_segs")
     two = F.size(segs) >= 2
     parsed_id = whole_match(field(segs, 1), _SIGNED_DIGITS).try_cast("bigint")

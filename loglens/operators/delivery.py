@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens import settings
+from loglens.functions.once import with_columns_once
+from loglens.functions.text import whole_match
 from loglens.functions.timefmt import (
     day_of_local_time,
     fallback_local_time,
@@ -17,20 +19,15 @@ from loglens.operators.fields import extract_access_fields
 def _readable_lines(raw: DataFrame, zone: str) -> DataFrame:
     """Raw lines with enough tokens and a readable time, with ``log_time``."""
     fields = extract_access_fields(raw).where(F.col("reject_reason").isNull())
-    with_time = fields.withColumn("log_time", normalize_log_time(F.col("time"), zone))
+    with_time = with_columns_once(fields, {"log_time": normalize_log_time(F.col("time"), zone)})
     return with_time.where(F.col("log_time") != fallback_local_time(zone))
 
 
 def file_hour_seconds(file: F.Column) -> F.Column:
     """Wall-clock seconds of the hour named by the ``yyyyMMddHH`` stamp that
     begins the last path segment of ``file``; NULL without a valid stamp."""
-    stamp = F.regexp_extract(F.regexp_extract(file, "([^/]*)$", 1), "^([0-9]{10})", 1)
-    text = F.concat_ws(
-        "",
-        stamp.substr(1, 4), F.lit("-"), stamp.substr(5, 2), F.lit("-"), stamp.substr(7, 2),
-        F.lit(" "), stamp.substr(9, 2), F.lit(":00:00"),
-    )
-    return F.when(stamp != "", local_time_seconds(text))
+    stamp = whole_match(F.substring_index(file, "/", -1).substr(1, 10), "[0-9]{10}")
+    return F.unix_seconds(F.try_to_timestamp(F.concat(stamp, F.lit(" +0000")), F.lit("yyyyMMddHH Z")))
 
 
 def late_line_report(raw: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFrame:
@@ -42,10 +39,11 @@ def late_line_report(raw: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFra
     left out; re-delivered lines count each time.
     """
     lines = _readable_lines(raw, zone)
-    log_seconds = local_time_seconds(F.col("log_time"))
-    file_seconds = file_hour_seconds(F.col("file"))
-    late = F.coalesce(log_seconds < file_seconds, F.lit(False))
-    delay = F.floor((file_seconds - log_seconds) / 3600).cast("bigint")
+    lines = with_columns_once(
+        lines, {"_log_s": local_time_seconds(F.col("log_time")), "_file_s": file_hour_seconds(F.col("file"))}
+    )
+    late = F.coalesce(F.col("_log_s") < F.col("_file_s"), F.lit(False))
+    delay = F.floor((F.col("_file_s") - F.col("_log_s")) / 3600).cast("bigint")
     return lines.groupBy(day_of_local_time(F.col("log_time")).alias("dt")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(late, 1)).alias("late_lines"),
@@ -78,11 +76,11 @@ def referrer_host_hits(
     ``content_lines`` counts the lines whose URL also names site content.
     """
     fields = extract_access_fields(raw).where(F.col("reject_reason").isNull())
-    host = url_host(F.col("url"))
+    fields = with_columns_once(fields, {"_host": url_host(F.col("url"))})
     dt = day_of_local_time(normalize_log_time(F.col("time"), zone))
     content = F.coalesce(contains_any(F.col("url"), keywords), F.lit(False))
     return (
-        fields.where(host.isNotNull())
-        .groupBy(dt.alias("dt"), host.alias("host"))
+        fields.where(F.col("_host").isNotNull())
+        .groupBy(dt.alias("dt"), F.col("_host").alias("host"))
         .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(content, 1)).alias("content_lines"))
     )

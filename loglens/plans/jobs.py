@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loglens import schemas, settings
 from loglens.operators import cleaning, reports
 from loglens.operators.fields import extract_access_fields
+from loglens.functions.once import with_columns_once
 from loglens.functions.text import field as array_field, split_fields
 from loglens.functions.timefmt import normalize_log_time
 from loglens.sinks import catalog, files, jdbc
@@ -133,20 +134,20 @@ def raw_as_formatted(raw: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFra
     address leaves three fields, a tab inside the URL shifts the fields).
     Columns of ``parse_formatted_lines``.
     """
-    tokens = raw.select(split_fields(F.col("value"), " ").alias("_tokens"))
+    tokens = with_columns_once(raw.select("value"), {"_tokens": split_fields(F.col("value"), " ")})
     tokens = tokens.where(F.size("_tokens") >= settings.RAW_MIN_TOKENS)
     token = lambda i: array_field(F.col("_tokens"), i)
     url = F.replace(token(settings.RAW_URL_TOKEN), F.lit('"'), F.lit(""))
     line_rest = F.concat_ws("\t", url, token(settings.RAW_TRAFFIC_TOKEN), token(settings.RAW_IP_TOKEN))
     raw_time = F.concat(token(settings.RAW_TIME_TOKENS[0]), F.lit(" "), token(settings.RAW_TIME_TOKENS[1]))
-    rest = tokens.select(raw_time.alias("time"), split_fields(line_rest, "\t").alias("_rest"))
-    return rest.select(
-        normalize_log_time(F.col("time"), zone).alias("time"),
-        array_field(F.col("_rest"), 0).alias("url"),
-        array_field(F.col("_rest"), 1).alias("traffic"),
-        array_field(F.col("_rest"), 2).alias("ip"),
-        (F.size(F.col("_rest")) + 1).alias("n_fields"),
-    )
+    rest = with_columns_once(tokens, {"time": raw_time, "_rest": split_fields(line_rest, "\t")})
+    return with_columns_once(rest.select("time", "_rest"), {
+        "time": normalize_log_time(F.col("time"), zone),
+        "url": array_field(F.col("_rest"), 0),
+        "traffic": array_field(F.col("_rest"), 1),
+        "ip": array_field(F.col("_rest"), 2),
+        "n_fields": F.size(F.col("_rest")) + 1,
+    }).drop("_rest")
 
 
 def raw_to_clean_job(

@@ -366,7 +366,7 @@ g AS (
 ),
 n AS (
   SELECT *, sum(CASE WHEN gap IS NULL OR gap > 1800 THEN 1 ELSE 0 END)
-    OVER (PARTITION BY ip ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM g
+    OVER (PARTITION BY ip ORDER BY s RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM g
 )
 SELECT ip, min(time) AS start_time, max(time) AS end_time, count(*) AS hits,
   count(DISTINCT (cmsType, cmsId)) AS contents

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens import schemas
+from loglens.functions.once import with_columns_once
 from loglens.functions.text import field, only_separators, split_fields, strip_trailing_cr
 
 
@@ -73,7 +74,7 @@ def parse_formatted_lines(lines: DataFrame, value_col: str = "value") -> DataFra
     columns of ``lines`` are kept in front.
     """
     keep = [c for c in lines.columns if c != value_col]
-    staged = lines.withColumn("_fields", split_fields(F.col(value_col), "\t"))
+    staged = with_columns_once(lines, {"_fields": split_fields(F.col(value_col), "\t")})
     fields = F.col("_fields")
     # A line of tabs only has no field left at all.
     no_field = only_separators(F.col(value_col), "\t")
@@ -105,7 +106,7 @@ def parse_delimited(lines: DataFrame, value_col: str = "value") -> DataFrame:
     spaces and tabs removed at both ends; NULL when the line has no comma or
     nothing follows it.  Later fields are ignored and ``age`` stays text.
     """
-    staged = lines.where(F.col(value_col) != "").withColumn("_fields", split_fields(F.col(value_col), ","))
+    staged = with_columns_once(lines.where(F.col(value_col) != ""), {"_fields": split_fields(F.col(value_col), ",")})
     age = F.regexp_replace(field(F.col("_fields"), 1), "^[ \\t]+|[ \\t]+\\z", "")
     return staged.select(
         F.substring_index(F.col(value_col), ",", 1).alias("name"),
