@@ -65,12 +65,13 @@ def approx_top_content(
     and none below half of it.  Columns: ``cmsId, est_times``.
     """
     rows = clean.where(F.col("cmsType") == F.lit(kind))
-    total = rows.select(F.count(F.lit(1))).scalar()
     k = int(2 / min_share)
-    top = rows.agg(
-        F.expr(f"approx_top_k(cmsId, {k}, {int(max_items_tracked)})").alias("_top")
-    ).select(F.explode("_top").alias("_t"))
-    return top.select(
+    summary = rows.agg(
+        F.expr(f"approx_top_k(cmsId, {k}, {int(max_items_tracked)})").alias("_top"),
+        F.count(F.lit(1)).alias("_total"),
+    )
+    items = summary.select("_total", F.explode("_top").alias("_t"))
+    return items.where(F.col("_t.count") >= F.lit(0.75 * min_share) * F.col("_total")).select(
         F.col("_t.item").cast("bigint").alias("cmsId"),
         F.col("_t.count").cast("double").alias("est_times"),
-    ).where(F.col("est_times") >= F.lit(0.75 * min_share) * total)
+    )

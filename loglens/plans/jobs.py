@@ -280,13 +280,13 @@ def backfill_daily_reports(
 
 # --- maintaining the clean table ------------------------------------------------------------
 
-def replace_clean_days(new_rows: DataFrame, table_path: str) -> None:
+def replace_clean_days(new_rows: DataFrame, table_path: str, one_file_per_day: bool = True) -> None:
     """Overwrite only the day partitions present in ``new_rows``.
 
     Days absent from the new rows keep their folders; a present day loses all
     its old rows.  Running it again with the same rows gives the same table.
     """
-    files.write_clean_log(new_rows, table_path, replace_days_only=True)
+    files.write_clean_log(new_rows, table_path, replace_days_only=True, one_file_per_day=one_file_per_day)
 
 
 def refresh_late_days(

@@ -25,7 +25,7 @@ def write_clean_log(
     clean: DataFrame,
     path: str,
     replace_days_only: bool = False,
-    one_file_per_day: bool = True,
+    one_file_per_day: bool = False,
 ) -> None:
     """Write clean rows as Parquet under ``dt=VALUE`` folders.
 

@@ -40,7 +40,7 @@ def test_formatted_log_refuses_existing_folder(spark, tmp_folder):
 def test_clean_table_overwrite_modes(spark, clean, tmp_folder):
     path = os.path.join(tmp_folder, "clean")
     clean.limit(5).withColumn("dt", F.lit("20240229")).write.partitionBy("dt").parquet(path)
-    files.write_clean_log(clean, path)
+    files.write_clean_log(clean, path, one_file_per_day=True)
     back = read_clean_log(spark, path)
     assert back.where(F.col("dt") == "20240229").count() == 0
     assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
