@@ -208,6 +208,29 @@ def catalog_report_job(
     return spark.table(table)
 
 
+def publish_all_days(
+    spark: SparkSession,
+    clean: DataFrame,
+    table: str,
+    location: str,
+    kind: str = settings.REPORT_KIND,
+) -> DataFrame:
+    """Write every day's hits per content id under ``location/dt=DAY`` and
+    declare the external report table over them.
+
+    All days are written by one job (Spark's partitioned text writer names the
+    folders); the table is created if absent and its day folders are
+    discovered with a partition recovery, so no day value is ever pasted into
+    SQL.  Returns the table.
+    """
+    hits = reports.content_hits(clean, kind)
+    lines = hits.select(files.comma_line(["cmsId", "times", "dt"]).alias("value"), "dt")
+    lines.repartition("dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").text(location)
+    catalog.create_report_table(spark, table, location)
+    catalog.recover_partitions(spark, table)
+    return spark.table(table)
+
+
 # --- reports into the database ----------------------------------------------------------------
 
 def video_report_rows(clean: DataFrame, day: str, kind: str = settings.REPORT_KIND) -> DataFrame:
