@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens import settings
-from loglens.functions.timefmt import fallback_local_time, is_local_time_text, local_time_seconds
+from loglens.functions.timefmt import (
+    epoch_seconds_to_local_text,
+    fallback_local_time,
+    is_local_time_text,
+    local_time_seconds,
+)
 
 
 def sessionize_ip_visits(clean: DataFrame, gap_seconds: int = 1800, zone: str = settings.LOCAL_ZONE) -> DataFrame:
@@ -35,12 +40,15 @@ def sessionize_ip_visits(clean: DataFrame, gap_seconds: int = 1800, zone: str =
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     per_second = flagged.select("ip", "time", visit_start.alias("start_time"))
-    return (
+    visits = (
         contents.join(per_second, ["ip", "time"])
         .groupBy("ip", "start_time")
         .agg(
-            F.max("time").alias("end_time"),
+            F.max("_sec").alias("_end"),
             F.sum("_n").cast("bigint").alias("hits"),
             F.count_distinct("cmsType", "cmsId").alias("contents"),
         )
     )
+    # The last second of a visit rendered back as text equals its latest time text.
+    end_time = epoch_seconds_to_local_text(F.col("_end"), "UTC")
+    return visits.select("ip", "start_time", end_time.alias("end_time"), "hits", "contents")
