@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loglens import schemas
 from loglens.functions.timefmt import normalize_log_time as _norm
 from loglens.operators import analytics, approx, cleaning, delivery, geo, reports, visits
+from loglens.plans import jobs
 from loglens.operators.fields import extract_access_fields as _extract
 from loglens.operators.fields import formatted_rows
 from loglens.operators.sql import query_access_logs as _sql_daily_hits
@@ -62,9 +63,7 @@ def formatted_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_log_daily_report(spark: SparkSession, folder: str, day: str = REPORT_DAY, kind: str = "video") -> DataFrame:
     """One day's videos ranked by hits straight from raw lines (format, clean, count)."""
-    from loglens.plans.jobs import raw_log_daily_report as report
-
-    return report(_raw(spark, folder).select("value"), _ranges(spark, folder), day, kind)
+    return jobs.raw_log_daily_report(_raw(spark, folder).select("value"), _ranges(spark, folder), day, kind)
 
 
 def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
