@@ -201,6 +201,12 @@ def backfill_daily_reports(spark: SparkSession, folder: str, kind: str = "video"
     return reports.content_hits(_clean(spark, folder), kind)
 
 
+def backfill_city_rankings(spark: SparkSession, folder: str, kind: str = "video", n: int = 5) -> DataFrame:
+    """Each city's top content ids for every day in the clean table, ties kept."""
+    city_hits = reports.city_content_hits(_clean(spark, folder), kind)
+    return reports.top_per_city(city_hits, n).select("dt", "city", "cmsId", "times", "times_rank")
+
+
 # --- analytics --------------------------------------------------------------------------
 
 def daily_hits_by_type(spark: SparkSession, folder: str) -> DataFrame:

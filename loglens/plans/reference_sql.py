@@ -322,6 +322,14 @@ BACKFILL_DAILY_REPORTS = """
 SELECT dt, cmsId, count(*) AS times FROM access_clean WHERE cmsType = 'video' GROUP BY dt, cmsId
 """
 
+BACKFILL_CITY_RANKINGS = """
+WITH h AS (
+  SELECT dt, city, cmsId, count(*) AS times FROM access_clean WHERE cmsType = 'video' GROUP BY dt, city, cmsId
+),
+r AS (SELECT h.*, CAST(rank() OVER (PARTITION BY dt, city ORDER BY times DESC) AS INTEGER) AS times_rank FROM h)
+SELECT dt, city, cmsId, times, times_rank FROM r WHERE times_rank <= 5
+"""
+
 DAILY_HITS_BY_TYPE = """
 SELECT dt, cmsType, count(*) AS hits, count(DISTINCT cmsId) AS ids FROM access_clean GROUP BY dt, cmsType
 """
