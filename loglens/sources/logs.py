@@ -35,10 +35,13 @@ def read_log_lines(
     give an empty ``value``.  ``file`` is the path of the file the line came from,
     relative to ``root`` when ``relative_file`` is set.
 
-    With ``line_numbers`` a 1-based ``line_no`` is added: lines keep their
-    order within a file's splits, and splits are numbered in file order, so a
-    row number over each file ordered by a monotonically increasing id counts
-    lines (one window group per file).
+    With ``line_numbers`` a 1-based ``line_no`` is added without gathering a
+    file in one task: ``monotonically_increasing_id`` numbers rows by (input
+    split, position), and a file's lines are contiguous and in order within
+    each split, with splits in file order.  So a line's number is its distance
+    from the first id of its (file, split) group plus the lines of the file's
+    earlier splits; both come from a small per-(file, split) aggregate joined
+    back, and the ids are the same on every evaluation of the scan.
 
     Columns: ``file STRING, value STRING`` (and ``line_no BIGINT``).
     """
@@ -56,12 +59,15 @@ def read_log_lines(
     rows = lines.select(path.alias("file"), strip_trailing_cr(F.col("value")).alias("value"))
     if not line_numbers:
         return rows
-    order = Window.partitionBy("file").orderBy("_seq")
-    return (
-        rows.withColumn("_seq", F.monotonically_increasing_id())
-        .withColumn("line_no", F.row_number().over(order).cast("bigint"))
-        .drop("_seq")
+    rows = rows.withColumn("_seq", F.monotonically_increasing_id()).withColumn(
+        "_split", F.shiftright(F.col("_seq"), 33)
     )
+    splits = rows.groupBy("file", "_split").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = rows.join(splits.select("file", "_split", "_first", "_before"), ["file", "_split"])
+    line_no = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("bigint")
+    return numbered.select("file", "value", line_no.alias("line_no"))
 
 
 def parse_formatted_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
