@@ -124,6 +124,32 @@ def raw_clean_rows(
     return cleaning.clean_rows(raw_as_formatted(raw, zone), ranges, keywords, prefix)
 
 
+def raw_tokens(raw: DataFrame) -> DataFrame:
+    """Raw lines split once at single spaces, as ``_tokens``."""
+    return with_columns_once(raw.select("value"), {"_tokens": split_fields(F.col("value"), " ")})
+
+
+def _token(index: int):
+    return array_field(F.col("_tokens"), index)
+
+
+def formatted_from_tokens(tokens: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFrame:
+    """Formatted-log rows of tokenized raw lines with enough tokens (see ``raw_as_formatted``)."""
+    tokens = tokens.where(F.size("_tokens") >= settings.RAW_MIN_TOKENS)
+    url = F.replace(_token(settings.RAW_URL_TOKEN), F.lit('"'), F.lit(""))
+    line_rest = F.concat_ws("\t", url, _token(settings.RAW_TRAFFIC_TOKEN), _token(settings.RAW_IP_TOKEN))
+    raw_time = F.concat(_token(settings.RAW_TIME_TOKENS[0]), F.lit(" "), _token(settings.RAW_TIME_TOKENS[1]))
+    rest = with_columns_once(tokens, {"time": raw_time, "_rest": split_fields(line_rest, "\t")})
+    parsed = {
+        "time": normalize_log_time(F.col("time"), zone),
+        "url": array_field(F.col("_rest"), 0),
+        "traffic": array_field(F.col("_rest"), 1),
+        "ip": array_field(F.col("_rest"), 2),
+        "n_fields": F.size(F.col("_rest")) + 1,
+    }
+    return with_columns_once(rest.select("time", "_rest"), parsed).drop("_rest")
+
+
 def raw_as_formatted(raw: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFrame:
     """Raw lines as parsed formatted-log rows, without writing the text in between.
 
@@ -132,22 +158,9 @@ def raw_as_formatted(raw: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFra
     gives the time followed by the split of ``url TAB traffic TAB ip``; only
     the latter is split, with empty fields at the end dropped (an empty
     address leaves three fields, a tab inside the URL shifts the fields).
-    Columns of ``parse_formatted_lines``.
+    Lines with too few tokens are dropped.  Columns of ``parse_formatted_lines``.
     """
-    tokens = with_columns_once(raw.select("value"), {"_tokens": split_fields(F.col("value"), " ")})
-    tokens = tokens.where(F.size("_tokens") >= settings.RAW_MIN_TOKENS)
-    token = lambda i: array_field(F.col("_tokens"), i)
-    url = F.replace(token(settings.RAW_URL_TOKEN), F.lit('"'), F.lit(""))
-    line_rest = F.concat_ws("\t", url, token(settings.RAW_TRAFFIC_TOKEN), token(settings.RAW_IP_TOKEN))
-    raw_time = F.concat(token(settings.RAW_TIME_TOKENS[0]), F.lit(" "), token(settings.RAW_TIME_TOKENS[1]))
-    rest = with_columns_once(tokens, {"time": raw_time, "_rest": split_fields(line_rest, "\t")})
-    return with_columns_once(rest.select("time", "_rest"), {
-        "time": normalize_log_time(F.col("time"), zone),
-        "url": array_field(F.col("_rest"), 0),
-        "traffic": array_field(F.col("_rest"), 1),
-        "ip": array_field(F.col("_rest"), 2),
-        "n_fields": F.size(F.col("_rest")) + 1,
-    }).drop("_rest")
+    return formatted_from_tokens(raw_tokens(raw), zone)
 
 
 def raw_to_clean_job(
@@ -161,12 +174,13 @@ def raw_to_clean_job(
 ) -> JobResult:
     """Raw lines straight into the clean table, counting lines by outcome.
 
-    ``counts`` holds ``short_line`` and the cleaning outcomes.
+    ``counts`` holds ``short_line`` and the cleaning outcomes, gathered while
+    the table is written.
     """
     observation = Observation("raw_to_clean_job")
-    short = F.size(split_fields(F.col("value"), " ")) < settings.RAW_MIN_TOKENS
-    observed = raw.select("value").observe(observation, F.count(F.when(short, 1)).alias("short_line"))
-    parsed = raw_as_formatted(observed, zone)
+    short = F.size("_tokens") < settings.RAW_MIN_TOKENS
+    tokens = raw_tokens(raw).observe(observation, F.count(F.when(short, 1)).alias("short_line"))
+    parsed = formatted_from_tokens(tokens, zone)
     result = _clean_and_write(parsed, ranges, output_path, keywords, prefix, one_file_per_day, False)
     result.counts.update(_outcome_counts(observation))
     return result
