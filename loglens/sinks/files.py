@@ -81,6 +81,8 @@ def write_text_partition(
     dropped.  The folder ``location/partition_col=value`` is replaced; other
     folders are untouched.  Returns the folder written.
     """
+    if not partition_value or partition_value in (".", "..") or any(c in partition_value for c in "/\\"):
+        raise ValueError(f"partition value cannot name a folder: {partition_value!r}")
     folder = f"{location.rstrip('/')}/{partition_col}={partition_value}"
     day_rows = rows.where(F.col(partition_col) == F.lit(partition_value))
     day_rows.select(comma_line([*data_cols, partition_col]).alias("value")).coalesce(1).write.mode("overwrite").text(folder)

@@ -64,6 +64,13 @@ def test_text_partition_lines(spark, tmp_folder):
     assert [r["value"] for r in spark.read.text(folder).collect()] == ["7,3,20240110"]
 
 
+@pytest.mark.parametrize("value", ["", "..", "2024/03/10", "..\\x"])
+def test_text_partition_rejects_path_values(spark, tmp_folder, value):
+    rows = spark.createDataFrame([("x", 1, 1)], "dt string, cmsId long, times long")
+    with pytest.raises(ValueError):
+        files.write_text_partition(rows, tmp_folder, "dt", value, ["cmsId", "times"])
+
+
 def test_catalog_job_is_rerunnable(spark, clean, tmp_folder):
     table = f"report_{uuid.uuid4().hex[:8]}"
     location = os.path.join(tmp_folder, "report")
