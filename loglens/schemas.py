@@ -54,6 +54,17 @@ CITY_RANKING = StructType(
     ]
 )
 
+# Per-city ranking kept by the streaming job, partitioned on disk by ``dt``.
+CITY_TOPN = StructType(
+    [
+        StructField("city", StringType()),
+        StructField("cmsId", LongType()),
+        StructField("times", LongType()),
+        StructField("times_rank", IntegerType()),
+        StructField("dt", StringType()),
+    ]
+)
+
 # IPv4 region ranges, both ends inclusive.
 IP_RANGES = StructType(
     [
