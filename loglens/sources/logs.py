@@ -51,7 +51,8 @@ def read_log_lines(
         .option("wholetext", "false")
         .text(root)
     )
-    path = F.col("_metadata.file_path")
+    # The metadata path is a URI: percent-decode it, keeping a literal "+".
+    path = F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     if relative_file:
         anchor = _plain_path(root) + "/"
         position = F.instr(path, anchor)

@@ -39,6 +39,15 @@ def test_lines_keep_inner_carriage_returns_and_empty_lines(spark, tmp_folder):
     assert got == [("x.log", "a\rb"), ("x.log", ""), ("x.log", "été")]
 
 
+def test_file_names_are_decoded(spark, tmp_folder):
+    names = ["sub dir/a b.log", "c%d.log", "é.log", "x+y.log"]
+    os.makedirs(os.path.join(tmp_folder, "sub dir"))
+    for name in names:
+        with open(os.path.join(tmp_folder, name), "w", encoding="utf-8") as handle:
+            handle.write("line\n")
+    assert sorted(r["file"] for r in read_log_lines(spark, tmp_folder).collect()) == sorted(names)
+
+
 def test_clean_table_days_stay_text(spark: SparkSession, tmp_folder):
     clean = load_table(spark, data_dir("sf0.001"), "access_clean").select(*schemas.CLEAN_COLUMNS)
     path = os.path.join(tmp_folder, "clean")
