@@ -175,7 +175,7 @@ def video_hits_trend(
         clean.where((F.col("cmsType") == F.lit(kind)) & F.col("dt").isin(*day_list))
         .groupBy("cmsId", "dt")
         .agg(F.count(F.lit(1)).alias("y"))
-        .withColumn("d", F.date_diff(F.to_date(F.col("dt"), "yyyyMMdd"), start))
+        .withColumn("d", F.date_diff(F.try_to_date(F.col("dt"), "yyyyMMdd"), start))
     )
     mean_d = (days - 1) / 2.0
     sxx = sum((i - mean_d) ** 2 for i in range(days))
