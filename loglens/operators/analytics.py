@@ -89,7 +89,7 @@ def hourly_content_hits(clean: DataFrame, zone: str = settings.LOCAL_ZONE) -> Da
     time of unreadable log times is left out.
     """
     rows = _valid_clock_rows(clean, zone)
-    return rows.groupBy("dt", F.col("time").substr(12, 2).cast("int").alias("hour"), "cmsType").agg(
+    return rows.groupBy("dt", F.col("time").substr(12, 2).try_cast("int").alias("hour"), "cmsType").agg(
         F.count(F.lit(1)).alias("hits")
     )
 
