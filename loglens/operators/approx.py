@@ -17,8 +17,9 @@ from loglens import settings
 # estimates well within 10%).
 VISITOR_RSD = 0.02
 
-# Rank accuracy of the percentile summaries: rank error at most n / accuracy.
-PERCENTILE_ACCURACY = 10_000
+# Rank accuracy of the percentile summaries: rank error at most n / accuracy,
+# a tenth of the one percent the report promises.
+PERCENTILE_ACCURACY = 1_000
 
 
 def approx_unique_visitors(clean: DataFrame, kind: str = settings.REPORT_KIND, rsd: float = VISITOR_RSD) -> DataFrame:
