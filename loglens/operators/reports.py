@@ -6,6 +6,7 @@ filtered by a cut-off; Spark turns that filter into a per-partition group limit
 on both sides of the shuffle, so only candidate rows move.
 """
 
+from datetime import datetime, timedelta
 from typing import Optional
 
 from pyspark.sql import DataFrame, Window
@@ -122,3 +123,42 @@ def order_by_hits(hits: DataFrame, n: Optional[int] = None) -> DataFrame:
         hits = hits.orderBy(*order).limit(n)
     position = F.row_number().over(Window.partitionBy("dt").orderBy(*order))
     return hits.select("dt", "cmsId", "times", position.alias("position")).orderBy("position")
+
+
+def city_rank_changes(
+    clean: DataFrame,
+    day: str,
+    kind: str = settings.REPORT_KIND,
+    n: int = settings.TOP_N_PER_CITY,
+) -> DataFrame:
+    """How each city's top ``n`` changed from the previous day to ``day``.
+
+    One row per (city, content id) ranked in either day: ``times_rank`` on the
+    day and ``prev_rank`` the day before (NULL where not ranked), and
+    ``change`` ``entered``, ``stayed`` or ``left``.  A NULL city is a city of
+    its own.  Columns: ``dt, city, cmsId, times_rank, prev_rank, change``.
+    """
+    previous = (datetime.strptime(day, "%Y%m%d") - timedelta(days=1)).strftime("%Y%m%d")
+    hits = city_content_hits(clean.where(F.col("dt").isin(day, previous)), kind)
+    ranked = top_per_city(hits, n)
+    today = ranked.where(F.col("dt") == day).select(
+        F.col("city").alias("_city"), F.col("cmsId").alias("_id"), "times_rank"
+    )
+    before = ranked.where(F.col("dt") == previous).select(
+        F.col("city").alias("_pcity"), F.col("cmsId").alias("_pid"), F.col("times_rank").alias("prev_rank")
+    )
+    same = F.col("_city").eqNullSafe(F.col("_pcity")) & (F.col("_id") == F.col("_pid"))
+    joined = today.join(before, same, "full")
+    change = (
+        F.when(F.col("prev_rank").isNull(), F.lit("entered"))
+        .when(F.col("times_rank").isNull(), F.lit("left"))
+        .otherwise(F.lit("stayed"))
+    )
+    return joined.select(
+        F.lit(day).alias("dt"),
+        F.when(F.col("times_rank").isNotNull(), F.col("_city")).otherwise(F.col("_pcity")).alias("city"),
+        F.coalesce(F.col("_id"), F.col("_pid")).alias("cmsId"),
+        "times_rank",
+        "prev_rank",
+        change.alias("change"),
+    )

@@ -191,6 +191,11 @@ def top_content_per_city(spark: SparkSession, folder: str, day: str = REPORT_DAY
     return reports.top_content_per_city(_clean(spark, folder), day, kind, n)
 
 
+def city_rank_changes(spark: SparkSession, folder: str, day: str = REPORT_DAY, kind: str = "video") -> DataFrame:
+    """Videos entering, staying in or leaving each city's top five since the day before."""
+    return reports.city_rank_changes(_clean(spark, folder), day, kind)
+
+
 def query_access_logs(spark: SparkSession, folder: str, day: str = REPORT_DAY) -> DataFrame:
     """One day's hits per content id through SQL with a bound day."""
     return _sql_daily_hits(spark, _clean(spark, folder), day)

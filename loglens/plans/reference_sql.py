@@ -313,6 +313,23 @@ WITH r AS ({RANK_WITHIN_CITY})
 SELECT dt, city, cmsId, times, times_rank FROM r WHERE times_rank <= 5
 """
 
+CITY_RANK_CHANGES = """
+WITH h AS (
+  SELECT dt, city, cmsId, count(*) AS times FROM access_clean
+  WHERE dt IN ('20240310', '20240309') AND cmsType = 'video' GROUP BY dt, city, cmsId
+),
+r AS (
+  SELECT h.*, CAST(rank() OVER (PARTITION BY dt, city ORDER BY times DESC) AS INTEGER) AS times_rank FROM h
+),
+t AS (SELECT city, cmsId, times_rank FROM r WHERE dt = '20240310' AND times_rank <= 5),
+p AS (SELECT city, cmsId, times_rank AS prev_rank FROM r WHERE dt = '20240309' AND times_rank <= 5)
+SELECT '20240310' AS dt,
+  CASE WHEN t.times_rank IS NOT NULL THEN t.city ELSE p.city END AS city,
+  coalesce(t.cmsId, p.cmsId) AS cmsId, t.times_rank, p.prev_rank,
+  CASE WHEN p.prev_rank IS NULL THEN 'entered' WHEN t.times_rank IS NULL THEN 'left' ELSE 'stayed' END AS change
+FROM t FULL OUTER JOIN p ON t.city IS NOT DISTINCT FROM p.city AND t.cmsId = p.cmsId
+"""
+
 TOP_CONTENT = f"""
 WITH h AS ({DAILY_CONTENT_HITS})
 SELECT dt, cmsId, times, CAST(row_number() OVER (ORDER BY times DESC, cmsId ASC) AS INTEGER) AS position FROM h

@@ -219,3 +219,23 @@ def test_delimited_lines(spark):
     )
     rows = [(r["name"], r["age"]) for r in parse_delimited(lines).collect()]
     assert rows == [("Ann", "23"), ("Bob", None), ("Cy", None), ("Di ", "40"), ("Émile", "about 40"), ("", "5"), ("", None)]
+
+
+def test_city_rank_changes(spark):
+    # Made-up clean rows: two days, a NULL city, a tie at the cut on the day.
+    def rows(day, city, hits):
+        return [("u", "video", vid, 1, "192.0.2.1", city, "t", day) for vid, n in hits for _ in range(n)]
+
+    data = (
+        rows("20240309", "Alpha", [(1, 5), (2, 4)])
+        + rows("20240310", "Alpha", [(1, 3), (3, 9), (4, 1), (5, 1), (6, 1), (7, 1), (8, 1)])
+        + rows("20240309", None, [(9, 1)])
+    )
+    clean = spark.createDataFrame(data, "url string, cmsType string, cmsId long, traffic long, ip string, city string, time string, dt string")
+    got = {(r["city"], r["cmsId"]): (r["times_rank"], r["prev_rank"], r["change"]) for r in reports.city_rank_changes(clean, "20240310").collect()}
+    assert got[("Alpha", 3)] == (1, None, "entered")
+    assert got[("Alpha", 1)] == (2, 1, "stayed")
+    assert got[("Alpha", 2)] == (None, 2, "left")
+    assert all(got[("Alpha", v)] == (3, None, "entered") for v in (4, 5, 6, 7, 8))
+    assert got[(None, 9)] == (None, 1, "left")
+    assert len(got) == 9
