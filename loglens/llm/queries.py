@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import language, leaks, likelihood, pieces, pseudonyms, secrets, vectors, vocabulary
+from loglens.llm import language, leaks, likelihood, pieces, pseudonyms, secrets, shingles, vectors, vocabulary
 
 #: Session setting with the key of pseudonyms; without it a public key is used, fit for trials only.
 PSEUDONYM_KEY = "spark.loglens.pseudonymKey"
@@ -85,3 +85,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose word shingles overlap by three quarters."""
+    return shingles.near_duplicates(_table(spark, folder, "documents"))
