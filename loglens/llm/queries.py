@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import language, leaks, likelihood, pieces, pseudonyms, secrets, shingles, vectors, vocabulary
+from loglens.llm import (
+    language,
+    leaks,
+    likelihood,
+    pieces,
+    pseudonyms,
+    secrets,
+    shingles,
+    suffixes,
+    vectors,
+    vocabulary,
+)
 
 #: Session setting with the key of pseudonyms; without it a public key is used, fit for trials only.
 PSEUDONYM_KEY = "spark.loglens.pseudonymKey"
@@ -90,3 +101,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose word shingles overlap by three quarters."""
     return shingles.near_duplicates(_table(spark, folder, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and the hash of the rest."""
+    found = suffixes.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
