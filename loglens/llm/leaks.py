@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: Edits allowed, as a share of the item's bytes.
 EDIT_SHARE = 0.1
 #: Repetitions, and steps of the walk sampled by each.
-REPETITIONS, SAMPLED_STEPS = 24, 6
+REPETITIONS, SAMPLED_STEPS = 64, 4
 #: Bytes of items held by a task at once; larger benchmarks are searched block by block.
 BLOCK_BYTES = 8_000_000
 _CHUNK_WINDOWS = 20_000
