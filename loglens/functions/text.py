@@ -46,4 +46,4 @@ def whole_match(text: Column, pattern: str) -> Column:
 
     One read of ``text``: useful to validate a value and use it in one step.
     """
-    return F.regexp_extract(text, f"(?s)^({pattern})$", 1)
+    return F.regexp_extract(text, rf"(?s)^({pattern})\z", 1)

@@ -24,7 +24,7 @@ _BRACKETED_LOG_TIME = (
 )
 
 # Shape of normalized local time text.
-_LOCAL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_LOCAL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _epoch_ntz() -> Column:

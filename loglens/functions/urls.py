@@ -29,16 +29,23 @@ CMS_ID = "_url_id"
 URL_CLASS_COLUMNS = (SHORT_URL, BAD_ID, CMS_TYPE, CMS_ID)
 
 
-def with_url_class(df: DataFrame, url_col: str = "url", prefix: str = settings.SITE_PREFIX) -> DataFrame:
+def with_url_class(df: DataFrame, url_col: str = "url", prefix: str | None = settings.SITE_PREFIX) -> DataFrame:
     """Add the classification of ``url_col`` as four columns.
 
     * ``_url_short``: the path would start past the end of the URL;
     * ``_url_bad_id``: two or more segments, but the second is not a signed 64-bit number;
     * ``_url_type``: first segment, or ``""`` with fewer than two segments;
     * ``_url_id``: second segment as BIGINT, or 0 with fewer than two segments.
+
+    Without a ``prefix`` the path begins after the host, whatever the host; a
+    URL without ``http://`` or ``https://`` then counts as short.
     """
     url = F.col(url_col)
-    start = F.instr(url, prefix) + len(prefix)  # 1-based start of the path
+    if prefix is None:
+        site = F.length(F.regexp_extract(url, "^https?://[^/?#]*/", 0))
+        start = F.when(site > 0, site + 1).otherwise(F.length(url) + 2)
+    else:
+        start = F.instr(url, prefix) + len(prefix)  # 1-based start of the path
     path = F.substring_index(url.substr(start, F.lit(2147483647)), "?", 1)
     staged = with_columns_once(df, {SHORT_URL: (start - 1) > F.length(url), "_url_segs": split_fields(path, "/")})
     segs = F.col("_url_segs")

@@ -149,6 +149,8 @@ def clean_rows(
         "time",
         day_of_local_time(F.col("time")).alias("dt"),
     )
+    if ranges is None:
+        return rows.withColumn("city", F.lit(None).cast("string")).select(*schemas.CLEAN_COLUMNS)
     with_city = enrich_ip_city(rows, ranges, "ip", "city", validate=validate_ranges)
     return with_city.select(*schemas.CLEAN_COLUMNS)
 
@@ -176,8 +178,11 @@ def staged_outcomes(
     return with_reject_reason(formatted, prefix).withColumn("outcome", _outcome(keywords, fields))
 
 
-def clean_from_staged(staged: DataFrame, ranges: DataFrame, validate_ranges: bool = True) -> DataFrame:
-    """Clean rows of lines whose ``outcome`` is ``kept``, with the city added."""
+def clean_from_staged(staged: DataFrame, ranges: DataFrame | None, validate_ranges: bool = True) -> DataFrame:
+    """Clean rows of lines whose ``outcome`` is ``kept``, with the city added.
+
+    Without ``ranges`` the city is NULL, for reports that never read it.
+    """
     rows = staged.where(F.col("outcome") == settings.KEPT_OUTCOME).select(
         "url",
         F.col(CMS_TYPE).alias("cmsType"),
@@ -187,6 +192,8 @@ def clean_from_staged(staged: DataFrame, ranges: DataFrame, validate_ranges: boo
         "time",
         day_of_local_time(F.col("time")).alias("dt"),
     )
+    if ranges is None:
+        return rows.withColumn("city", F.lit(None).cast("string")).select(*schemas.CLEAN_COLUMNS)
     with_city = enrich_ip_city(rows, ranges, "ip", "city", validate=validate_ranges)
     return with_city.select(*schemas.CLEAN_COLUMNS)
 

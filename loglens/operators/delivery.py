@@ -1,11 +1,11 @@
 """Checks on how raw log lines were delivered: late files, re-deliveries, referrers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens import settings
 from loglens.functions.once import with_columns_once
-from loglens.functions.text import whole_match
+from loglens.functions.text import field, split_fields, whole_match
 from loglens.functions.timefmt import (
     day_of_local_time,
     fallback_local_time,
@@ -84,3 +84,23 @@ def referrer_host_hits(
         .groupBy(dt.alias("dt"), F.col("_host").alias("host"))
         .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(content, 1)).alias("content_lines"))
     )
+
+
+def daily_status_codes(raw: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFrame:
+    """Raw lines per day and response status.  Columns: ``dt, status, lines, share``.
+
+    Lines with too few tokens do not count.  The status is taken as it stands, so
+    a shifted line shows some other token; ``share`` is the part of the day's lines.
+    """
+    staged = with_columns_once(raw.select("value"), {"_tokens": split_fields(F.col("value"), " ")})
+    tokens = F.col("_tokens")
+    first, second = settings.RAW_TIME_TOKENS
+    time = normalize_log_time(F.concat_ws(" ", field(tokens, first), field(tokens, second)), zone)
+    lines = (
+        staged.where(F.size(tokens) >= settings.RAW_MIN_TOKENS)
+        .select(day_of_local_time(time).alias("dt"), field(tokens, settings.RAW_STATUS_TOKEN).alias("status"))
+        .groupBy("dt", "status")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    share = F.col("lines") / F.sum("lines").over(Window.partitionBy("dt"))
+    return lines.withColumn("share", share)

@@ -63,7 +63,7 @@ def formatted_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_log_daily_report(spark: SparkSession, folder: str, day: str = REPORT_DAY, kind: str = "video") -> DataFrame:
     """One day's videos ranked by hits straight from raw lines (format, clean, count)."""
-    return jobs.raw_log_daily_report(_raw(spark, folder).select("value"), _ranges(spark, folder), day, kind)
+    return jobs.raw_log_daily_report(_raw(spark, folder).select("value"), day, kind)
 
 
 def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +71,11 @@ def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.late_line_report(_raw(spark, folder))
 
 
+def daily_status_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines per day and response status, with their share of the day."""
+    return delivery.daily_status_codes(_raw(spark, folder))
+
+
 def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines delivered more than once."""
     return delivery.redelivered_lines(_raw(spark, folder))

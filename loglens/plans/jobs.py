@@ -112,14 +112,15 @@ def _clean_and_write(parsed, ranges, output_path, keywords, prefix, one_file_per
 
 def raw_clean_rows(
     raw: DataFrame,
-    ranges: DataFrame,
+    ranges: Optional[DataFrame],
     keywords=settings.CONTENT_KEYWORDS,
     prefix: str = settings.SITE_PREFIX,
     zone: str = settings.LOCAL_ZONE,
 ) -> DataFrame:
     """Clean rows straight from raw lines, as formatting then cleaning would give.
 
-    See ``raw_as_formatted``; nothing is written in between.
+    See ``raw_as_formatted``; nothing is written in between.  Without ``ranges``
+    the city is NULL.
     """
     return cleaning.clean_rows(raw_as_formatted(raw, zone), ranges, keywords, prefix)
 
@@ -188,7 +189,6 @@ def raw_to_clean_job(
 
 def raw_log_daily_report(
     raw: DataFrame,
-    ranges: DataFrame,
     day: str,
     kind: str = settings.REPORT_KIND,
 ) -> DataFrame:
@@ -196,7 +196,7 @@ def raw_log_daily_report(
 
     Columns: ``dt, cmsId, times, position``.
     """
-    return reports.top_content(raw_clean_rows(raw, ranges), day, kind)
+    return reports.top_content(raw_clean_rows(raw, None), day, kind)
 
 
 # --- reports into the catalog table -----------------------------------------------------
@@ -298,20 +298,25 @@ def backfill_daily_reports(
     n: int = settings.TOP_N_PER_CITY,
 ) -> DataFrame:
     """Compute both reports for every day of the clean table and replace those
-    days in the database, as ``database_report_job`` does for one day.
+    days in the database, as ``database_report_job`` does for one day.  A day
+    without hits of ``kind`` loses its old rows.  Both reports are computed
+    before anything is deleted.
 
     Returns the daily hit rows (``dt, cmsId, times``).
     """
     hits = reports.content_hits(clean, kind).persist()
     city = reports.top_per_city(reports.city_content_hits(clean, kind), n).select(
         "dt", F.col("cmsId").alias("cms_id"), "city", "times", "times_rank"
-    )
+    ).persist()
     try:
-        days = [r["dt"] for r in hits.select("dt").distinct().collect()]
+        hits.count()
+        city.count()
+        days = [r["dt"] for r in clean.select("dt").distinct().collect()]
         jdbc.replace_days(spark, hits.withColumnRenamed("cmsId", "cms_id"), url, video_table, days, properties)
         jdbc.replace_days(spark, city, url, city_table, days, properties)
     finally:
         hits.unpersist()
+        city.unpersist()
     return reports.content_hits(clean, kind)
 
 

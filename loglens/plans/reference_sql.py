@@ -491,6 +491,15 @@ FROM raw_times WHERE starts_with(url, 'http://') OR starts_with(url, 'https://')
 GROUP BY 1, 2
 """
 
+DAILY_STATUS_CODES = rf"""
+WITH {_RAW_TOKENS}, {_RAW_TIMES}, s AS (
+  SELECT replace(substr(log_time, 1, 10), '-', '') AS dt,
+    string_split(regexp_replace(value, ' +$', ''), ' ')[9] AS status, count(*) AS lines
+  FROM raw_times GROUP BY 1, 2
+)
+SELECT dt, status, lines, lines / sum(lines) OVER (PARTITION BY dt) AS share FROM s
+"""
+
 READ_DELIMITED = r"""
 WITH t AS (
   SELECT value,

@@ -22,6 +22,7 @@ DAY_FORMAT = "yyyyMMdd"
 # Token positions in a raw log line split on single spaces.
 RAW_IP_TOKEN = 0
 RAW_TIME_TOKENS = (3, 4)
+RAW_STATUS_TOKEN = 8
 RAW_TRAFFIC_TOKEN = 9
 RAW_URL_TOKEN = 11
 RAW_MIN_TOKENS = 12

@@ -85,5 +85,5 @@ def write_text_partition(
         raise ValueError(f"partition value cannot name a folder: {partition_value!r}")
     folder = f"{location.rstrip('/')}/{partition_col}={partition_value}"
     day_rows = rows.where(F.col(partition_col) == F.lit(partition_value))
-    day_rows.select(comma_line([*data_cols, partition_col]).alias("value")).coalesce(1).write.mode("overwrite").text(folder)
+    day_rows.select(comma_line([*data_cols, partition_col]).alias("value")).write.mode("overwrite").text(folder)
     return folder

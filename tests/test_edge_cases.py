@@ -239,3 +239,22 @@ def test_city_rank_changes(spark):
     assert all(got[("Alpha", v)] == (3, None, "entered") for v in (4, 5, 6, 7, 8))
     assert got[(None, 9)] == (None, 1, "left")
     assert len(got) == 9
+
+
+def test_trailing_line_end_is_not_part_of_a_number(spark):
+    from loglens.functions.ip import ipv4_number
+    from loglens.functions.text import whole_match
+
+    rows = spark.createDataFrame([("12", "192.0.2.7"), ("12\r", "192.0.2.7\r"), ("12\n", "192.0.2.7\n")], "n string, ip string")
+    found = rows.select(whole_match(F.col("n"), "[0-9]+").alias("n"), ipv4_number(F.col("ip")).alias("ip")).collect()
+    assert [r.n for r in found] == ["12", "", ""]
+    assert [r.ip is None for r in found] == [False, True, True]
+
+
+def test_any_host_classification(spark):
+    from loglens.functions.urls import CMS_ID, CMS_TYPE, SHORT_URL, with_url_class
+
+    urls = ["https://m.example.com/video/7?x=1", "http://www.example.com/code/3", "video/9"]
+    rows = with_url_class(spark.createDataFrame([(u,) for u in urls], "url string"), prefix=None).collect()
+    assert [(r[CMS_TYPE], r[CMS_ID]) for r in rows[:2]] == [("video", 7), ("code", 3)]
+    assert [r[SHORT_URL] for r in rows] == [False, False, True]
