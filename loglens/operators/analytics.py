@@ -132,13 +132,17 @@ def unknown_city_report(clean: DataFrame, unknown: str = settings.UNKNOWN_CITY)
 
 
 def day_partition_inventory(clean: DataFrame) -> DataFrame:
-    """Per day: rows, distinct (type, id) pairs and the first and last time text."""
-    return clean.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("cmsType", "cmsId").alias("ids"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
+    """Per day: rows, distinct (type, id) pairs and the first and last time text.
+
+    Rows are counted per distinct time first, so the least and greatest text are
+    sought among the seconds of a day and not among all its rows.
+    """
+    times = clean.groupBy("dt", "time").agg(F.count(F.lit(1)).alias("rows"))
+    days = times.groupBy("dt").agg(
+        F.sum("rows").alias("rows"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
+    ids = clean.groupBy(F.col("dt").alias("_dt")).agg(F.count_distinct("cmsType", "cmsId").alias("ids"))
+    return days.join(ids, F.col("dt").eqNullSafe(F.col("_dt"))).select("dt", "rows", "ids", "first_time", "last_time")
 
 
 def repeated_clean_rows(clean: DataFrame) -> DataFrame:

@@ -55,13 +55,16 @@ def redelivered_lines(raw: DataFrame) -> DataFrame:
     """(file, line number) pairs delivered more than once, with their copies.
 
     Identical text at different line numbers is a repeated line, not a
-    re-delivery, and does not appear.
+    re-delivery, and does not appear.  Copies are counted without the text, which
+    is then fetched for the repeated pairs alone.
     """
-    return (
-        raw.groupBy("file", "line_no")
-        .agg(F.min("value").alias("value"), F.count(F.lit(1)).alias("copies"))
+    copied = (
+        raw.groupBy(F.col("file").alias("_file"), F.col("line_no").alias("_line"))
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+    same = F.col("file").eqNullSafe(F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_line"))
+    return raw.join(copied, same).groupBy("file", "line_no").agg(F.min("value").alias("value"), F.first("copies").alias("copies"))
 
 
 def referrer_host_hits(

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from loglens import settings
 
+#: Low bits of an id that one block of the numbering spans: at most 65,536 ids.
+ID_BLOCK_BITS = 16
+
 
 def select_day_and_type(clean: DataFrame, day: str, kind: str = settings.REPORT_KIND) -> DataFrame:
     """Rows of one day and one content type, compared exactly.
@@ -114,15 +117,27 @@ def top_content(
 def order_by_hits(hits: DataFrame, n: Optional[int] = None) -> DataFrame:
     """Number rows of one day's ``dt, cmsId, times`` by hits (desc), then id (asc).
 
-    The input holds one row per content id of a single day, so the numbering
-    window sees at most the content catalogue.  With ``n`` the rows are first
-    cut to the top ``n`` by a distributed top-k.
+    Ids are numbered within blocks of equal hits and nearby ids.  A running sum
+    over the blocks' sizes then gives each block its first position, so no task
+    holds the whole day.  With ``n`` the rows are first cut to the top ``n`` by a
+    distributed top-k.
     """
-    order = [F.col("times").desc(), F.col("cmsId").asc()]
     if n is not None:
-        hits = hits.orderBy(*order).limit(n)
-    position = F.row_number().over(Window.partitionBy("dt").orderBy(*order))
-    return hits.select("dt", "cmsId", "times", position.alias("position")).orderBy("position")
+        order = [F.col("times").desc(), F.col("cmsId").asc()]
+        position = F.row_number().over(Window.partitionBy("dt").orderBy(*order))
+        return hits.orderBy(*order).limit(n).select("dt", "cmsId", "times", position.alias("position")).orderBy("position")
+    blocks = hits.withColumn("_block", F.coalesce(F.shiftright("cmsId", ID_BLOCK_BITS), F.lit(-(2**63))))
+    earlier = Window.partitionBy("dt").orderBy(F.col("times").desc(), "_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        blocks.groupBy("dt", "times", "_block")
+        .agg(F.count(F.lit(1)).alias("_ids"))
+        .withColumn("_before", F.coalesce(F.sum("_ids").over(earlier), F.lit(0)))
+        .drop("_ids")
+    )
+    place = F.row_number().over(Window.partitionBy("dt", "times", "_block").orderBy("cmsId"))
+    position = (F.col("_before") + F.col("_place")).cast("int")
+    numbered = blocks.withColumn("_place", place).join(before, ["dt", "times", "_block"])
+    return numbered.select("dt", "cmsId", "times", position.alias("position")).orderBy("position")
 
 
 def city_rank_changes(

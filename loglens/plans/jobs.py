@@ -10,6 +10,7 @@ with ``DataFrame.observe`` during the write itself, not by a second pass.
 from dataclasses import dataclass, field
 from typing import Dict, Optional
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -331,29 +332,54 @@ def replace_clean_days(new_rows: DataFrame, table_path: str, one_file_per_day: b
     files.write_clean_log(new_rows, table_path, replace_days_only=True, one_file_per_day=one_file_per_day)
 
 
+def _is_marked(spark: SparkSession, path: str) -> bool:
+    """Whether ``_mark`` has finished a mark at ``path``."""
+    try:
+        return not spark.read.schema("id long").parquet(path).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    spark.range(1).write.mode("overwrite").parquet(path)
+
+
 def refresh_late_days(
     spark: SparkSession,
     new_raw: DataFrame,
     ranges: DataFrame,
     clean_path: str,
     report_path: str,
+    work_path: str,
     kind: str = settings.REPORT_KIND,
 ) -> DataFrame:
-    """Fold late raw lines into the clean table and recompute the days they touch.
-
-    The new lines' clean rows are appended to the clean table; the daily hit
-    report (Parquet, partitioned by day) is then rebuilt from all clean rows for
-    exactly the touched days, leaving other days alone.  Returns the report
-    rows of the touched days.
+    """Add late raw lines to the clean table and recompute the days they touch.
+
+    The touched days are first written with their old and new rows to
+    ``work_path``, a folder for this delivery alone, and then put into the clean
+    table.  A run that was stopped can be started again with the same folder: it
+    carries on where it stopped, and lines never count twice.  The daily hit report
+    (Parquet, partitioned by day) is rebuilt for exactly the touched days.
+    Returns the report rows of these days.
     """
-    new_clean = raw_clean_rows(new_raw, ranges).persist()
-    try:
-        days = [r["dt"] for r in new_clean.select("dt").distinct().collect()]
-        files.append_clean_log(new_clean, clean_path)
-    finally:
-        new_clean.unpersist()
-    table = read_clean_log(spark, clean_path)
-    touched = table.where(F.col("dt").isin(*days))
+    days_path, ready, added = (f"{work_path.rstrip('/')}/{name}" for name in ("days", "ready", "added"))
+    if not _is_marked(spark, ready):
+        new_clean = raw_clean_rows(new_raw, ranges).select(*schemas.CLEAN_COLUMNS).persist()
+        try:
+            days = [r["dt"] for r in new_clean.select("dt").distinct().collect()]
+            old_clean = read_clean_log(spark, clean_path).where(F.col("dt").isin(*days)).select(*schemas.CLEAN_COLUMNS)
+            files.write_clean_log(old_clean.union(new_clean), days_path, one_file_per_day=False)
+        finally:
+            new_clean.unpersist()
+        _mark(spark, ready)
+    touched = read_clean_log(spark, days_path)
+    if not _is_marked(spark, added):
+        replace_clean_days(touched, clean_path, one_file_per_day=False)
+        _mark(spark, added)
+    days = [r["dt"] for r in touched.select("dt").distinct().collect()]
+    touched = read_clean_log(spark, clean_path).where(F.col("dt").isin(*days))
     report = reports.content_hits(touched, kind)
     (
         report.repartition("dt")

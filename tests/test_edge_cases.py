@@ -258,3 +258,11 @@ def test_any_host_classification(spark):
     rows = with_url_class(spark.createDataFrame([(u,) for u in urls], "url string"), prefix=None).collect()
     assert [(r[CMS_TYPE], r[CMS_ID]) for r in rows[:2]] == [("video", 7), ("code", 3)]
     assert [r[SHORT_URL] for r in rows] == [False, False, True]
+
+
+def test_positions_run_on_across_blocks_of_ids(spark):
+    ids = [None, -70_000, -1, 0, 5, 65_535, 65_536, 200_000, 1 << 40]
+    rows = [("20240301", i, times) for i in ids for times in ([7] if i == 5 else [2])] + [("20240301", 9, 1)]
+    hits = spark.createDataFrame(rows, "dt string, cmsId long, times long")
+    found = [(r["cmsId"], r["position"]) for r in reports.order_by_hits(hits).collect()]
+    assert found == [(i, n) for n, i in enumerate([5, None, -70_000, -1, 0, 65_535, 65_536, 200_000, 1 << 40, 9], 1)]

@@ -60,7 +60,7 @@ def test_raw_to_clean_job_counts(spark, folder, tmp_folder):
     assert sum(result.counts.values()) == raw.count()
 
 
-def test_refresh_late_days_touches_only_new_days(spark, tmp_folder):
+def test_refresh_late_days_touches_only_new_days(spark, tmp_folder, monkeypatch):
     # Made-up raw lines: two days logged on time, then a late file with a line of the first day.
     def line(day, vid):
         return f'192.0.2.1 - - [{day}/Mar/2024:10:00:00 +0800] "GET / HTTP/1.1" 200 5 "h" "http://www.example.com/video/{vid}" "a"'
@@ -71,8 +71,26 @@ def test_refresh_late_days_touches_only_new_days(spark, tmp_folder):
     clean_path, report_path = os.path.join(tmp_folder, "clean"), os.path.join(tmp_folder, "report")
     jobs.raw_clean_rows(old, ranges).write.partitionBy("dt").parquet(clean_path)
     reports.content_hits(read_clean_log(spark, clean_path)).write.partitionBy("dt").parquet(report_path)
-    touched = sorted(tuple(r) for r in jobs.refresh_late_days(spark, late, ranges, clean_path, report_path).collect())
-    assert touched == [("20240301", 1, 2), ("20240301", 3, 1)]
+    work_path = os.path.join(tmp_folder, "late")
+
+    def refresh():
+        return sorted(tuple(r) for r in jobs.refresh_late_days(spark, late, ranges, clean_path, report_path, work_path).collect())
+
+    # The first run stops once the clean table has the late lines, before it says so.
+    with monkeypatch.context() as patch:
+        mark = jobs._mark
+
+        def stop(spark, path):
+            if path.endswith("added"):
+                raise OSError("stopped")
+            mark(spark, path)
+
+        patch.setattr(jobs, "_mark", stop)
+        with pytest.raises(OSError, match="stopped"):
+            refresh()
+    for _ in range(2):
+        assert refresh() == [("20240301", 1, 2), ("20240301", 3, 1)]
+    assert read_clean_log(spark, clean_path).count() == 5
     report = spark.read.schema(schemas.DAILY_HITS).parquet(report_path)
     assert sorted(tuple(r) for r in report.select("dt", "cmsId", "times").collect()) == [
         ("20240301", 1, 2), ("20240301", 3, 1), ("20240302", 2, 2)
