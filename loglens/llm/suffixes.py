@@ -28,7 +28,9 @@ ANCHOR_BYTES = STRING_BYTES - PLACES + 1
 #: Bytes on each side of an anchor that belong to some string around it.
 SIDE = PLACES - 1
 #: Text whose anchors are grouped by one task.
-BUCKET_BYTES = 20_000_000
+BUCKET_BYTES = 4_000_000
+#: Bytes of anchors that a task gathers before it deals them out.
+RECORD_BYTES = 8_000_000
 #: Bytes compared before blind tries take over.
 SHALLOW = 16
 
@@ -192,17 +194,25 @@ _ANCHOR = np.dtype([("hash", np.uint64), ("doc", np.int64), ("place", np.int32)]
 _SURROUNDED = np.dtype([*_ANCHOR.descr, ("size", np.int32), ("before", np.uint8, SIDE), ("after", np.uint8, SIDE)])
 
 
-def _dealt(records: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Records by bucket of their hash, one row for each bucket."""
-    if not records:
-        return
-    found = np.concatenate(records)
+def _dealt(records: Iterator[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Records by bucket of their hash, a few megabytes at a time, one row for each bucket."""
+    waiting, size = [], 0
+    for found in records:
+        waiting.append(found)
+        size += found.nbytes
+        if size >= RECORD_BYTES:
+            yield _by_bucket(np.concatenate(waiting), buckets)
+            waiting, size = [], 0
+    if size:
+        yield _by_bucket(np.concatenate(waiting), buckets)
+
+
+def _by_bucket(found: np.ndarray, buckets: int) -> pa.RecordBatch:
     bucket = (found["hash"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-    used = np.flatnonzero(np.diff(cuts))
-    packed = [found[order[cuts[b] : cuts[b + 1]]].tobytes() for b in used]
-    yield pa.record_batch({"bucket": pa.array(used, pa.int64()), "records": pa.array(packed, pa.binary())})
+    used, cuts = np.unique(bucket[order], return_index=True)
+    packed = [found[part].tobytes() for part in np.split(order, cuts[1:])]
+    return pa.record_batch({"bucket": pa.array(used.astype(np.int64)), "records": pa.array(packed, pa.binary())})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -221,35 +231,33 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = data.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def picked_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            records = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["data"]):
                 places, hashes = anchors(np.frombuffer(text.as_buffer(), np.uint8))
                 own = np.empty(len(places), _ANCHOR)
                 own["hash"], own["doc"], own["place"] = hashes, doc, places
-                records.append(own)
-            yield from _dealt(records, buckets)
+                yield own
 
-    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def surrounded(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        edge = np.zeros(SIDE, np.uint8)
         for batch in batches:
-            records, waiting = [], 0
-            for doc, text, packed in zip(batch["doc_id"].to_pylist(), batch["data"], batch["all_places"].to_pylist()):
+            for doc, text, packed in zip(batch["doc_id"].to_pylist(), batch["data"], batch["all_places"]):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
-                places = np.concatenate([np.frombuffer(p, np.int32) for p in packed]).astype(np.int64)
+                places = np.concatenate([np.frombuffer(p, np.int32) for p in packed.as_py()]).astype(np.int64)
                 own = np.empty(len(places), _SURROUNDED)
                 own["hash"] = ByteHashes(data)(places, places + ANCHOR_BYTES)
                 own["doc"], own["place"], own["size"] = doc, places, len(data)
-                edge = np.zeros(SIDE, np.uint8)
                 padded = np.concatenate([edge, data, edge])
                 own["before"] = padded[places[:, None] + np.arange(SIDE)]
                 own["after"] = padded[places[:, None] + np.arange(SIDE) + SIDE + ANCHOR_BYTES]
-                records.append(own)
-                waiting += len(own)
-                if waiting > 200_000:
-                    yield from _dealt(records, buckets)
-                    records, waiting = [], 0
-            yield from _dealt(records, buckets)
+                yield own
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _dealt(picked_anchors(batches), buckets)
+
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _dealt(surrounded(batches), buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
