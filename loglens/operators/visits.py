@@ -3,9 +3,9 @@
 A visit is a run of one address's requests with no silence longer than a gap.
 Rows of the same address and second always share a visit, so the rows are
 first reduced to one row per (address, second, content) and per (address,
-second); the ordering window then runs over distinct seconds per address, a
-group bounded by the length of the logged period rather than by traffic, which
-keeps one very busy proxy from swamping a task.
+second).  Seconds are then ordered within each day of an address, a group of at
+most 86,400 rows however busy the address is, and visits are carried over
+midnight through one summary row per address and day.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +19,8 @@ from loglens.functions.timefmt import (
     local_time_seconds,
 )
 
+_DAY_SECONDS = 86_400
+
 
 def sessionize_ip_visits(clean: DataFrame, gap_seconds: int = 1800, zone: str = settings.LOCAL_ZONE) -> DataFrame:
     """One row per visit: address, first and last time text, hits and distinct contents.
@@ -31,24 +33,34 @@ def sessionize_ip_visits(clean: DataFrame, gap_seconds: int = 1800, zone: str =
     """
     rows = clean.where(is_local_time_text(F.col("time")) & (F.col("time") != fallback_local_time(zone)))
     rows = rows.withColumn("_sec", local_time_seconds(F.col("time"))).where(F.col("_sec").isNotNull())
-    contents = rows.groupBy("ip", "time", "_sec", "cmsType", "cmsId").agg(F.count(F.lit(1)).alias("_n"))
-    seconds = contents.groupBy("ip", "time", "_sec").agg(F.sum("_n").alias("_hits"))
-    order = Window.partitionBy("ip").orderBy("_sec")
-    starts = F.col("_sec") - F.lag("_sec").over(order)
-    flagged = seconds.withColumn("_starts", F.coalesce(starts > gap_seconds, F.lit(True)))
-    visit_start = F.last(F.when(F.col("_starts"), F.col("time")), ignorenulls=True).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    contents = rows.groupBy("ip", "_sec", "cmsType", "cmsId").agg(F.count(F.lit(1)).alias("_n"))
+
+    # Starts within a day; whether its first second starts a visit depends on the day before.
+    day = F.floor(F.col("_sec") / _DAY_SECONDS).alias("_day")
+    in_day = Window.partitionBy("ip", "_day").orderBy("_sec")
+    seconds = contents.select("ip", "_sec", day).distinct()
+    starts = F.when(F.col("_sec") - F.lag("_sec").over(in_day) > gap_seconds, F.col("_sec"))
+    seconds = seconds.withColumn("_start", starts).withColumn("_start", F.max("_start").over(in_day))
+
+    days = seconds.groupBy("ip", "_day").agg(
+        F.min("_sec").alias("_first"), F.max("_sec").alias("_last"), F.max("_start").alias("_last_start")
     )
-    per_second = flagged.select("ip", "time", visit_start.alias("start_time"))
+    by_day = Window.partitionBy("ip").orderBy("_day")
+    opens = F.coalesce(F.col("_first") - F.lag("_last").over(by_day) > gap_seconds, F.lit(True))
+    days = days.withColumn("_opened", F.when(opens, F.col("_first")))
+    before = F.max(F.coalesce("_last_start", "_opened")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select("ip", "_day", F.coalesce("_opened", before).alias("_carried"))
+
+    per_second = seconds.join(days, ["ip", "_day"]).select("ip", "_sec", F.coalesce("_start", "_carried").alias("_start"))
     visits = (
-        contents.join(per_second, ["ip", "time"])
-        .groupBy("ip", "start_time")
+        contents.join(per_second, ["ip", "_sec"])
+        .groupBy("ip", "_start")
         .agg(
             F.max("_sec").alias("_end"),
             F.sum("_n").cast("bigint").alias("hits"),
             F.count_distinct("cmsType", "cmsId").alias("contents"),
         )
     )
-    # The last second of a visit rendered back as text equals its latest time text.
-    end_time = epoch_seconds_to_local_text(F.col("_end"), "UTC")
-    return visits.select("ip", "start_time", end_time.alias("end_time"), "hits", "contents")
+    # Seconds rendered back as text equal the time text they were read from.
+    start_time, end_time = (epoch_seconds_to_local_text(F.col(c), "UTC") for c in ("_start", "_end"))
+    return visits.select("ip", start_time.alias("start_time"), end_time.alias("end_time"), "hits", "contents")

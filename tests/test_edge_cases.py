@@ -1,6 +1,8 @@
 """Edge cases of parsing, classification, range lookup and ranking, on rows
 built in the tests.  All addresses, URLs and names are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -266,3 +268,23 @@ def test_positions_run_on_across_blocks_of_ids(spark):
     hits = spark.createDataFrame(rows, "dt string, cmsId long, times long")
     found = [(r["cmsId"], r["position"]) for r in reports.order_by_hits(hits).collect()]
     assert found == [(i, n) for n, i in enumerate([5, None, -70_000, -1, 0, 65_535, 65_536, 200_000, 1 << 40, 9], 1)]
+
+
+def test_visits_run_on_across_midnights(spark):
+    from loglens.operators.visits import sessionize_ip_visits
+
+    # Made-up requests: one address active every 1,800 seconds for three days, then silent one second longer;
+    # another with a visit over one midnight and a later one on the same day.
+    first = dt.datetime(2024, 1, 10, 12, 0, 0)
+    steady = [first + dt.timedelta(seconds=1800 * i) for i in range(145)]
+    times = [("192.0.2.1", t) for t in [*steady, steady[-1] + dt.timedelta(seconds=1801)]]
+    times += [("192.0.2.2", dt.datetime(2024, 1, d, h, m)) for d, h, m in [(10, 23, 50), (11, 0, 10), (11, 9, 0), (13, 0, 0)]]
+    clean = spark.createDataFrame([(ip, str(t), "video", 1) for ip, t in times], "ip string, time string, cmsType string, cmsId long")
+    found = sorted(tuple(r) for r in sessionize_ip_visits(clean).collect())
+    assert found == [
+        ("192.0.2.1", "2024-01-10 12:00:00", "2024-01-13 12:00:00", 145, 1),
+        ("192.0.2.1", "2024-01-13 12:30:01", "2024-01-13 12:30:01", 1, 1),
+        ("192.0.2.2", "2024-01-10 23:50:00", "2024-01-11 00:10:00", 2, 1),
+        ("192.0.2.2", "2024-01-11 09:00:00", "2024-01-11 09:00:00", 1, 1),
+        ("192.0.2.2", "2024-01-13 00:00:00", "2024-01-13 00:00:00", 1, 1),
+    ]
