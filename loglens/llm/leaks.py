@@ -5,7 +5,8 @@ a random walk over its bytes (the embedding of Chakraborty, Goldenberg and
 Koucký), which turns a small edit distance into a small Hamming distance.
 Hashes of a few sampled steps of the walk then meet those of the items; many
 repetitions reach the wanted recall, and every candidate is confirmed by its
-exact edit distance.
+exact edit distance, unless it lacks more short runs of the item's bytes than the
+edits allowed can change.
 
 Windows are placed by words.  k edits leave at least two of any k + 2 words of an
 item intact, shifted against each other by k bytes at most.  So only windows in
@@ -29,6 +30,8 @@ EDIT_SHARE = 0.1
 REPETITIONS, SAMPLED_STEPS = 64, 4
 #: Bytes of items held by a task at once; larger benchmarks are searched block by block.
 BLOCK_BYTES = 8_000_000
+#: Bytes in a gram; an edit changes at most so many grams of an item.
+GRAM_BYTES = 4
 _CHUNK_WINDOWS = 20_000
 _RESULT = "array<struct<item:long,edits:int>>"
 _TYPE = pa.list_(pa.struct([("item", pa.int64()), ("edits", pa.int32())]))
@@ -59,6 +62,13 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
+def grams(data: bytes) -> np.ndarray:
+    """Every run of ``GRAM_BYTES`` bytes in ``data``, as a number."""
+    count = max(0, len(data) - GRAM_BYTES + 1)
+    values = np.frombuffer(data, np.uint8).astype(np.uint32)
+    return sum((values[i : i + count] << np.uint32(8 * i) for i in range(GRAM_BYTES)), np.zeros(count, np.uint32))
+
+
 class Items:
     """Benchmark items with the seeds and hashes that find them."""
 
@@ -66,6 +76,7 @@ class Items:
         self.items = [(i, b" ".join(normal_words(text))) for i, text in items]
         self.items = [(i, data) for i, data in self.items if data]
         self.allowed = [int(edit_share * len(data)) for _, data in self.items]
+        self.grams = [grams(data) for _, data in self.items]
         random = np.random.default_rng(20)
         longest = max((len(data) for _, data in self.items), default=1)
         self.moves = random.integers(0, 2, (2 * longest, 256), dtype=np.int8)
@@ -113,13 +124,21 @@ class Items:
         """Window and item numbers that share a hash."""
         hashes = self.hashes(text, starts, lengths)
         low = np.searchsorted(self.sorted, hashes, "left")
-        high = np.searchsorted(self.sorted, hashes, "right")
+        windows, repetitions = np.nonzero(np.append(self.sorted, ~self.sorted[-1:])[low] == hashes)
+        low = low[windows, repetitions]
+        high = np.searchsorted(self.sorted, hashes[windows, repetitions], "right")
         out = set()
-        for window, repetition in zip(*np.nonzero(high > low)):
-            for place in range(low[window, repetition], high[window, repetition]):
-                out.add((int(window), int(self.order[place]) // REPETITIONS))
+        for window, first, end in zip(windows.tolist(), low.tolist(), high.tolist()):
+            out.update((window, number) for number in (self.order[first:end] // REPETITIONS).tolist())
         return out
 
+    def may_hold(self, text: bytes, number: int) -> bool:
+        """Whether ``text`` has enough grams of an item to hold it within the edits allowed."""
+        own, near = self.grams[number], np.sort(grams(text))
+        places = np.searchsorted(near, own)
+        found = np.count_nonzero(np.append(near, ~near[-1:])[places] == own) if len(near) else 0
+        return len(own) - found <= GRAM_BYTES * self.allowed[number]
+
 
 def _windows(texts: list[str | None], items: Items) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """Normal texts in runs, with their windows as (text, start, length) without repeats."""
@@ -166,6 +185,8 @@ def leaks_of(texts: list[str | None], items: Items) -> list[list[dict]]:
                 if best[text].get(item, allowed + 1) == 0:
                     continue
                 near = data[text][max(0, start - allowed) : start + length + allowed]
+                if not items.may_hold(near, number):
+                    continue
                 edits = edit_distance_within(wanted, near)
                 if edits <= allowed:
                     best[text][item] = min(edits, best[text].get(item, edits))
