@@ -33,6 +33,8 @@ BLOCK_BYTES = 8_000_000
 #: Bytes in a gram; an edit changes at most so many grams of an item.
 GRAM_BYTES = 4
 _CHUNK_WINDOWS = 20_000
+#: Stands for place 0 where an item's number and a place share one integer; items may start before a text.
+_ORIGIN = 1 << 31
 _RESULT = "array<struct<item:long,edits:int>>"
 _TYPE = pa.list_(pa.struct([("item", pa.int64()), ("edits", pa.int32())]))
 
@@ -82,17 +84,20 @@ class Items:
         self.moves = random.integers(0, 2, (2 * longest, 256), dtype=np.int8)
         self.steps = random.random((REPETITIONS, SAMPLED_STEPS))
         common = Counter(w for _, data in self.items for w in set(data.split()))
-        self.seeds: dict[bytes, set[tuple[int, int]]] = {}
-        self.alone: set[int] = set()  # items too short for two words to stay intact
+        seeds: dict[bytes, list[int]] = {}
+        self.alone = np.zeros(len(self.items), bool)  # items too short for two words to stay intact
         for number, ((_, data), edits) in enumerate(zip(self.items, self.allowed)):
             words = data.split()
             if len(words) < edits + 2:
-                self.alone.add(number)
+                self.alone[number] = True
             places = np.cumsum([0, *(len(w) + 1 for w in words[:-1])]).tolist()
             rare = sorted(range(len(words)), key=lambda i: (common[words[i]], -len(words[i])))
             for i in rare[: edits + 2]:
-                self.seeds.setdefault(words[i], set()).add((number, places[i]))
-        lengths = np.array([len(data) for _, data in self.items], np.int64)
+                seeds.setdefault(words[i], []).append((number << 32) + _ORIGIN - places[i])
+        #: Per word, where items that have it would start if the word stood at place 0.
+        self.seeds = {word: np.array(starts, np.int64) for word, starts in seeds.items()}
+        self.edits = np.array(self.allowed, np.int64)
+        self.lengths = lengths = np.array([len(data) for _, data in self.items], np.int64)
         text = np.frombuffer(b"".join(data for _, data in self.items), np.uint8)
         hashes = self.hashes(text, np.cumsum(lengths) - lengths, lengths)
         self.order = np.argsort(hashes, axis=None)
@@ -104,13 +109,15 @@ class Items:
             return np.zeros((0, REPETITIONS), np.uint64)
         count = 2 * int(lengths.max())
         walk = np.zeros((count, len(starts)), np.uint8)
-        at, ends = starts.copy(), starts + lengths
+        order = np.argsort(-lengths, kind="stable")
+        at, ends = starts[order], (starts + lengths)[order]
         text = np.append(text, np.uint8(0))
-        for step in range(count):
-            walk[step] = np.where(at < ends, text[np.minimum(at, len(text) - 1)], 0)
-            at += self.moves[step][walk[step]]
+        # Windows whose walk is not over yet come first.
+        for step, on in enumerate(np.searchsorted(-2 * lengths[order], -np.arange(count), "left").tolist()):
+            walk[step, :on] = np.where(at[:on] < ends[:on], text[np.minimum(at[:on], len(text) - 1)], 0)
+            at[:on] += self.moves[step][walk[step, :on]]
         out = np.empty((len(starts), REPETITIONS), np.uint64)
-        rows = np.arange(len(starts))
+        rows = np.argsort(order)
         for i, sampled in enumerate(self.steps):
             value = lengths.astype(np.uint64) * np.uint64(64) + np.uint64(i)
             for share in sampled:
@@ -143,29 +150,29 @@ class Items:
 def _windows(texts: list[str | None], items: Items) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """Normal texts in runs, with their windows as (text, start, length) without repeats."""
     data: list[bytes] = []
-    found: set[tuple[int, int, int]] = set()
+    found, count = [np.zeros((0, 3), np.int64)], 0
     for text in texts:
         words = normal_words(text or "")
         hits = [i for i, word in enumerate(words) if word in items.seeds]
         if hits:
-            places = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-            starts = (places[hits] - 1).tolist()
-            placed = sorted(
-                (number, end - len(words[i]) - offset) for i, end in zip(hits, starts) for number, offset in items.seeds[words[i]]
-            )
-            before = (-1, 0)
-            for number, start in placed:
-                if number == before[0] and start - before[1] <= items.allowed[number]:
-                    length = len(items.items[number][1])
-                    found |= {(len(data), max(0, s), length) for s in (before[1], start)}
-                elif number in items.alone:
-                    found.add((len(data), max(0, start), len(items.items[number][1])))
-                before = number, start
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            starts = (np.cumsum(sizes + 1) - sizes - 1)[hits]
+            seeds = [items.seeds[words[i]] for i in hits]
+            placed = np.sort(np.concatenate(seeds) + np.repeat(starts, [len(s) for s in seeds]))
+            number = placed >> 32
+            near = (number[1:] == number[:-1]) & (np.diff(placed) <= items.edits[number[1:]])
+            use = items.alone[number]
+            use[1:] |= near
+            use[:-1] |= near
+            start, number = np.maximum((placed[use] & 0xFFFFFFFF) - _ORIGIN, 0), number[use]
+            start, length = np.divmod(np.unique(start << 32 | items.lengths[number]), 1 << 32)
+            found.append(np.stack([np.full(len(start), len(data)), start, length], axis=1))
+            count += len(start)
         data.append(b" ".join(words) if hits else b"")
-        if len(found) >= _CHUNK_WINDOWS:
-            yield data, np.array(sorted(found), np.int64)
-            data, found = [], set()
-    yield data, np.array(sorted(found), np.int64).reshape(-1, 3)
+        if count >= _CHUNK_WINDOWS:
+            yield data, np.concatenate(found)
+            data, found, count = [], found[:1], 0
+    yield data, np.concatenate(found)
 
 
 def leaks_of(texts: list[str | None], items: Items) -> list[list[dict]]:
