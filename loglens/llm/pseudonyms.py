@@ -129,25 +129,75 @@ def _email(text: str, permute: Permutation) -> str | None:
     return "".join(reversed(out)) + "@" + domain
 
 
-#: Kinds of value in order of precedence: name, pattern, and what writes the
-#: pseudonym of a match or returns nothing when the match is not valid.
-KINDS: tuple[tuple[str, str, Callable[[str, Permutation], str | None]], ...] = (
-    ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
-    ("address", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _address),
-    ("date", r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\1[0-9]{4})(?![0-9])", _date),
-    ("social", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _social),
-    ("card", r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])", _card),
-    (
-        "phone",
-        r"\+[0-9]{1,3}(?:[ .-]?(?:\([0-9]{1,4}\)|[0-9]{2,5})){2,5}(?![0-9])"
-        r"|(?<![0-9A-Za-z])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-        _phone,
-    ),
+def _whole(text: str) -> list[tuple[int, int]]:
+    return [(0, len(text))]
+
+
+def _phone_parts(text: str) -> list[tuple[int, int]]:
+    """Beginnings of ``text`` that may be a phone number: of its country's length first, then the longest."""
+    if text[0] != "+":
+        return []
+    digits = re.sub("[^0-9]", "", text)
+    usual = next((len(code) + n for code, n in _NATIONAL_DIGITS.items() if digits.startswith(code)), 0)
+    usual += "(0)" in text
+    ends = [m.end() for m in re.finditer(r"[0-9]+\)?", text)]
+    counts = [sum(map(str.isdecimal, text[:end])) for end in ends[:16]]
+    likely = sorted(zip(counts, ends), key=lambda x: (x[0] != usual, -x[0]))
+    return [(0, end) for count, end in likely if count <= 15]
+
+
+def _card_parts(text: str) -> list[tuple[int, int]]:
+    """Parts of a run of digit groups that may be a card number, likely layouts and first digits first.
+
+    Groups laid out in other ways count only as a whole run: of the many parts
+    of a row of small numbers, some have a right check digit by chance.
+    """
+    groups = [m.span() for m in re.finditer("[0-9]+", text)]
+    found = []
+    for i, (start, _) in enumerate(groups):
+        sizes: tuple[int, ...] = ()
+        for j in range(i, min(i + 5, len(groups))):
+            sizes += (groups[j][1] - groups[j][0],)
+            if sum(sizes) > 19:
+                break
+            marks = {text[end] for _, end in groups[i:j]}
+            if sum(sizes) < 13 or len(marks) > 1:
+                continue
+            if sizes in _CARD_LAYOUTS or min(sizes) >= 4:
+                place = _CARD_LAYOUTS.index(sizes) if sizes in _CARD_LAYOUTS else len(_CARD_LAYOUTS)
+                found.append((place, text[start] not in "23456", start, groups[j][1]))
+    return [(start, end) for _, _, start, end in sorted(found)] + [(groups[0][0], end) for _, end in groups[-1:]]
+
+
+#: Digits after the country code, where a country has one length.
+_NATIONAL_DIGITS = {"1": 10, "7": 10, "31": 9, "33": 9, "34": 9, "41": 9, "48": 9, "52": 10, "61": 9, "86": 11, "91": 10}
+_CARD_LAYOUTS = ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3), (4, 3, 3, 3))
+
+#: Kinds of value in order of precedence: name, pattern of the stretches that
+#: may hold values, their parts to try in turn, and what writes the pseudonym
+#: of a part or returns nothing when it is not valid.
+KINDS: tuple[tuple[str, str, Callable[[str], list[tuple[int, int]]], Callable[[str, Permutation], str | None]], ...] = (
+    ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _whole, _email),
+    ("address", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _whole, _address),
+    ("date", r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\1[0-9]{4})(?![0-9])", _whole, _date),
+    ("social", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _whole, _social),
+    ("phone", r"\+[0-9]+(?:[ .-]?(?:\([0-9]{1,4}\)|[0-9]+))*", _phone_parts, _phone),
+    ("phone", r"(?<![0-9A-Za-z])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", _whole, _phone),
+    ("card", r"(?<![0-9A-Za-z])[0-9]+(?:[ -][0-9]+)*(?![0-9A-Za-z])", _card_parts, _card),
 )
 
 _HINT = re.compile("@|[0-9][^A-Za-z]{0,3}[0-9]")
-_TYPE = pa.struct([("text", pa.string()), *((f"n_{name}", pa.int64()) for name, _, _ in KINDS)])
-_RESULT = "struct<text:string," + ",".join(f"n_{name}:long" for name, _, _ in KINDS) + ">"
+_COUNTS = ("n_email", "n_address", "n_date", "n_social", "n_card", "n_phone")
+_TYPE = pa.struct([("text", pa.string()), *((name, pa.int64()) for name in _COUNTS)])
+_RESULT = "struct<text:string," + ",".join(f"{name}:long" for name in _COUNTS) + ">"
+
+
+def _free(taken: bytearray, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Stretches between ``start`` and ``end`` that no value found so far covers."""
+    while 0 <= (start := taken.find(0, start, end)):
+        stop = taken.find(1, start, end)
+        yield start, stop if stop >= 0 else end
+        start = stop if stop >= 0 else end
 
 
 class Pseudonymizer:
@@ -155,23 +205,27 @@ class Pseudonymizer:
 
     def __init__(self, key: bytes):
         self.permute = Permutation(key)
-        self.patterns = [(name, re.compile(pattern), write) for name, pattern, write in KINDS]
+        self.patterns = [(name, re.compile(pattern), parts, write) for name, pattern, parts, write in KINDS]
         self.write = functools.lru_cache(100_000)(lambda write, value: write(value, self.permute))
 
     def __call__(self, text: str) -> dict:
         """The new text and the number of values replaced, by kind."""
-        counts = {f"n_{name}": 0 for name, _, _ in KINDS}
+        counts = dict.fromkeys(_COUNTS, 0)
         found: list[tuple[int, int, str]] = []
         if _HINT.search(text):
-            for name, pattern, write in self.patterns:
+            taken = bytearray(len(text))
+            for name, pattern, parts, write in self.patterns:
                 for match in pattern.finditer(text):
-                    start, end = match.span()
-                    if any(start < b and a < end for a, b, _ in found):
-                        continue
-                    new = self.write(write, match[0])
-                    if new is not None:
-                        found.append((start, end, new))
-                        counts[f"n_{name}"] += 1
+                    for first, last in _free(taken, *match.span()) if parts is not _whole else [match.span()]:
+                        for start, end in parts(text[first:last]):
+                            start, end = first + start, first + end
+                            if taken.find(1, start, end) >= 0:
+                                continue
+                            new = self.write(write, text[start:end])
+                            if new is not None:
+                                found.append((start, end, new))
+                                taken[start:end] = b"\1" * (end - start)
+                                counts[f"n_{name}"] += 1
         out, at = [], 0
         for start, end, new in sorted(found):
             out += [text[at:start], new]
