@@ -18,10 +18,16 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that can be told; texts without letters go."""
-    trees = language.learn_trees(docs)
+    """Keep documents in one of the labelled languages, and write the language found to ``lang``.
+
+    Texts without letters go, and so do those that no language predicts.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    trees = language.learn_trees(docs.filter(~held_out))
+    limit = language.unlike_limit(docs.filter(held_out), trees)
     told = docs.withColumn("told", language.identify_language(F.col("text"), trees))
-    return told.filter(F.col("told.lang_pred") != language.UNDETERMINED).select(*COLUMNS)
+    known = told.filter((F.col("told.lang_pred") != language.UNDETERMINED) & (F.col("told.word_bits") <= limit))
+    return known.withColumn("lang", F.col("told.lang_pred")).select(*COLUMNS)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -28,7 +28,10 @@ SAMPLE_DOCUMENTS = 400
 #: The answer for texts without letters.
 UNDETERMINED = "und"
 
-_RESULT = "struct<lang_pred:string,score:double,bits_per_byte:double>"
+#: A text is unlike a language when over three quarters of its words take this many times the usual bits.
+UNLIKE_FACTOR = 2.5
+
+_RESULT = "struct<lang_pred:string,score:double,bits_per_byte:double,word_bits:double>"
 
 
 class ContextTrees:
@@ -85,16 +88,13 @@ class WordCoder:
         self.gram_bits = np.zeros((0, len(self.trees.languages)))
         self.word_bits = np.zeros((0, len(self.trees.languages)))
 
-    def document_bits(self, documents: list[list[bytes]]) -> np.ndarray:
-        """Bits per document (row) and language (column)."""
+    def bits(self, words: list[bytes]) -> np.ndarray:
+        """Bits per word (row) and language (column)."""
         if len(self.words) > WORD_LIMIT:
             self.restart()
-        out = []
-        for words in documents:
-            numbers = self.words.of(words)
-            self._code_fresh()
-            out.append(self.word_bits[numbers].sum(axis=0))
-        return np.array(out).reshape(len(documents), len(self.trees.languages))
+        numbers = self.words.of(words)
+        self._code_fresh()
+        return self.word_bits[numbers]
 
     def _code_fresh(self) -> None:
         fresh = self.words.take_fresh()
@@ -142,8 +142,10 @@ def learn_trees(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -
 
 
 def identify_language(text: Column, trees: ContextTrees) -> Column:
-    """Language of each whole text: ``struct<lang_pred, score, bits_per_byte>``.
+    """Language of each whole text: ``struct<lang_pred, score, bits_per_byte, word_bits>``.
 
+    ``word_bits`` is the lower quartile over the words of their bits per byte.
+    Unlike the mean it stays low when a short text holds long keys or numbers.
     ``score`` is the winner's probability when all languages are equally
     likely beforehand; of languages that tie, the first by name wins.  A null
     text, or one without any letter, gives ``und`` with score 0; so does every
@@ -161,7 +163,21 @@ def identify_language(text: Column, trees: ContextTrees) -> Column:
     return F.arrow_udf(guess, _RESULT)(text)
 
 
-_ARROW_RESULT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("bits_per_byte", pa.float64())])
+def unlike_limit(held_out: DataFrame, trees: ContextTrees) -> float:
+    """``word_bits`` above which a text is in none of the languages.
+
+    Taken from labelled texts (text, lang) that taught the trees nothing: a
+    multiple of the median text's, in the language where that is highest.
+    Without such texts the limit is 8, the cost of bytes that nothing predicts.
+    """
+    told = held_out.filter("lang IS NOT NULL").select("lang", identify_language(F.col("text"), trees).alias("told"))
+    usual = told.groupBy("lang").agg(F.percentile_approx("told.word_bits", 0.5).alias("bits")).agg(F.max("bits")).first()[0]
+    return 8.0 if usual is None else UNLIKE_FACTOR * usual
+
+
+_ARROW_RESULT = pa.struct(
+    [("lang_pred", pa.string()), ("score", pa.float64()), ("bits_per_byte", pa.float64()), ("word_bits", pa.float64())]
+)
 
 
 def _guesses(texts: pa.Array, coder: WordCoder) -> list[dict]:
@@ -170,12 +186,21 @@ def _guesses(texts: pa.Array, coder: WordCoder) -> list[dict]:
     for value in texts:
         text = value.as_py()
         if not text or not languages or not any(map(str.isalpha, text)):
-            out.append({"lang_pred": UNDETERMINED, "score": 0.0, "bits_per_byte": None})
+            out.append({"lang_pred": UNDETERMINED, "score": 0.0, "bits_per_byte": None, "word_bits": None})
             continue
         words = text.lower().encode().split()
-        bits = coder.document_bits([words])[0]
+        each = coder.bits(words)
+        bits = each.sum(axis=0)
         best = int(bits.argmin())
         score = 1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()
-        coded = sum(map(len, words)) + len(words)
-        out.append({"lang_pred": languages[best], "score": float(score), "bits_per_byte": float(bits[best] / coded)})
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        quarter = (len(words) - 1) // 4
+        out.append(
+            {
+                "lang_pred": languages[best],
+                "score": float(score),
+                "bits_per_byte": float(bits[best] / sizes.sum()),
+                "word_bits": float(np.partition(each[:, best] / sizes, quarter)[quarter]),
+            }
+        )
     return out

@@ -39,7 +39,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         (_fold(5) == 0).alias("held_out"),
         language.identify_language(F.col("text"), trees).alias("guess"),
-    ).select("doc_id", "held_out", "guess.*")
+    ).select("doc_id", "held_out", "guess.lang_pred", "guess.score", "guess.bits_per_byte")
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
