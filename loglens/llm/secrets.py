@@ -35,7 +35,9 @@ KNOWN_FORMS = (
 #: Characters in the sliding window.
 WINDOW = 20
 #: Least bits per character of a window, by character class.  At most log2(20) = 4.32 is possible.
-ENTROPY_LIMITS = {"hex": 3.2, "base64": 3.9}
+#: Random keys of 20 characters reach the limits of the first three in 97 of 100 cases, longer ones
+#: more often.  The last is for names and paths, whose parts are joined by marks.
+ENTROPY_LIMITS = {"hex": 3.0, "one case": 3.5, "both cases": 3.7, "joined": 3.9}
 #: Strings that look random and are harmless: UUIDs, and runs of the alphabet or of digits.
 ALLOWED = (
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
@@ -86,15 +88,28 @@ def random_windows(string: str, limit: float, window: int = WINDOW) -> list[tupl
     return out
 
 
+def character_class(string: str) -> str | None:
+    """Key of ``ENTROPY_LIMITS`` for ``string``, or nothing when it is made like a word or a number."""
+    upper, lower = len(re.findall("[A-Z]", string)), len(re.findall("[a-z]", string))
+    if not upper + lower:
+        return None
+    if not re.search("[0-9]", string):
+        # Words and names joined together have few capitals, or few small letters.
+        return "both cases" if min(upper, lower) >= 0.3 * len(string) else None
+    if re.fullmatch("[0-9a-f]+|[0-9A-F]+", string):
+        return "hex"
+    if re.search(f"[0-9a-z]{{{WINDOW}}}|[0-9A-Z]{{{WINDOW}}}", string):
+        return "one case"
+    return "both cases" if upper and lower else "joined"
+
+
 def entropy_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, str]]:
-    """Spans of random-looking strings that mix letters and digits and are not allowed."""
+    """Spans of random-looking strings that are not allowed."""
     out = []
     for m in _CANDIDATE.finditer(text):
-        string = m[0]
-        if not re.search("[0-9]", string) or not re.search("[A-Za-z]", string) or allowed.fullmatch(string):
-            continue
-        limit = ENTROPY_LIMITS["hex" if re.fullmatch("[0-9a-f]+|[0-9A-F]+", string) else "base64"]
-        out += [(m.start() + a, m.start() + b, "entropy") for a, b in random_windows(string, limit)]
+        kind = character_class(m[0])
+        if kind and not allowed.fullmatch(m[0]):
+            out += [(m.start() + a, m.start() + b, "entropy") for a, b in random_windows(m[0], ENTROPY_LIMITS[kind])]
     return out
 
 
