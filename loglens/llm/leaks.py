@@ -1,22 +1,15 @@
 """Passages of benchmark items inside documents, found despite small edits.
 
-A document is read as windows as long as a benchmark item.  Each window takes
-a random walk over its bytes (the embedding of Chakraborty, Goldenberg and
-Koucký), which turns a small edit distance into a small Hamming distance.
-Hashes of a few sampled steps of the walk then meet those of the items; many
-repetitions reach the wanted recall, and every candidate is confirmed by its
-exact edit distance, unless it lacks more short runs of the item's bytes than the
-edits allowed can change.
-
-Windows are placed by words.  k edits leave at least two of any k + 2 words of an
-item intact, shifted against each other by k bytes at most.  So only windows in
-which two of the item's k + 2 rarest words stand that way can lie within the
-distance; the others are skipped.
+Every item is cut into two more pieces than the edits allowed.  An edit changes
+one piece at most, so at least two stay intact, shifted against each other by
+no more bytes than there are edits.  Only places where two pieces stand that way
+can hold the item.  Each is confirmed by its exact edit distance, unless it lacks
+more short runs of the item's bytes than the edits can change.  So nothing within
+the edits allowed is missed, in scripts with or without spaces between words.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,13 +19,14 @@ from pyspark.sql import functions as F
 
 #: Edits allowed, as a share of the item's bytes.
 EDIT_SHARE = 0.1
-#: Repetitions, and steps of the walk sampled by each.
-REPETITIONS, SAMPLED_STEPS = 64, 4
 #: Bytes of items held by a task at once; larger benchmarks are searched block by block.
 BLOCK_BYTES = 8_000_000
 #: Bytes in a gram; an edit changes at most so many grams of an item.
 GRAM_BYTES = 4
-_CHUNK_WINDOWS = 20_000
+#: Most bytes of a piece that are compared when pieces are looked up.
+PIECE_BYTES = 8
+_CHUNK_BYTES = 1_000_000
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for place 0 where an item's number and a place share one integer; items may start before a text.
 _ORIGIN = 1 << 31
 _RESULT = "array<struct<item:long,edits:int>>"
@@ -40,7 +34,7 @@ _TYPE = pa.list_(pa.struct([("item", pa.int64()), ("edits", pa.int32())]))
 
 
 def normal_words(text: str) -> list[bytes]:
-    """Words in lower case; windows are read from them with single spaces between."""
+    """Words in lower case; texts are compared with single spaces between them."""
     return text.lower().encode().split()
 
 
@@ -71,73 +65,68 @@ def grams(data: bytes) -> np.ndarray:
     return sum((values[i : i + count] << np.uint32(8 * i) for i in range(GRAM_BYTES)), np.zeros(count, np.uint32))
 
 
+class Pieces:
+    """Pieces of one size, with the places where their items would start."""
+
+    def __init__(self, size: int, values: list[int], starts: list[int]):
+        self.mask = np.uint64((1 << 8 * size) - 1)
+        found = np.array(values, np.uint64)
+        order = np.argsort(found, kind="stable")
+        self.values, self.starts = found[order], np.array(starts, np.int64)[order]
+        bits = (16 * len(values)).bit_length()
+        self.shift = np.uint64(64 - bits)
+        self.known = np.zeros(1 << bits, bool)
+        self.known[found * _MIX >> self.shift] = True
+
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts of items, and the place in the text of the piece that tells each."""
+        values = runs & self.mask
+        at = np.flatnonzero(self.known[values * _MIX >> self.shift])
+        low = np.searchsorted(self.values, values[at], "left")
+        counts = np.searchsorted(self.values, values[at], "right") - low
+        at = np.repeat(at, counts)
+        which = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(len(at))
+        return self.starts[which] + at, at
+
+
 class Items:
-    """Benchmark items with the seeds and hashes that find them."""
+    """Benchmark items with the pieces that find them."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float = EDIT_SHARE):
         self.items = [(i, b" ".join(normal_words(text))) for i, text in items]
         self.items = [(i, data) for i, data in self.items if data]
         self.allowed = [int(edit_share * len(data)) for _, data in self.items]
+        self.edits = np.array(self.allowed, np.int64)
         self.grams = [grams(data) for _, data in self.items]
-        random = np.random.default_rng(20)
-        longest = max((len(data) for _, data in self.items), default=1)
-        self.moves = random.integers(0, 2, (2 * longest, 256), dtype=np.int8)
-        self.steps = random.random((REPETITIONS, SAMPLED_STEPS))
-        common = Counter(w for _, data in self.items for w in set(data.split()))
-        seeds: dict[bytes, list[int]] = {}
-        self.alone = np.zeros(len(self.items), bool)  # items too short for two words to stay intact
+        pieces: dict[int, tuple[list[int], list[int]]] = {}
         for number, ((_, data), edits) in enumerate(zip(self.items, self.allowed)):
-            words = data.split()
-            if len(words) < edits + 2:
-                self.alone[number] = True
-            places = np.cumsum([0, *(len(w) + 1 for w in words[:-1])]).tolist()
-            rare = sorted(range(len(words)), key=lambda i: (common[words[i]], -len(words[i])))
-            for i in rare[: edits + 2]:
-                seeds.setdefault(words[i], []).append((number << 32) + _ORIGIN - places[i])
-        #: Per word, where items that have it would start if the word stood at place 0.
-        self.seeds = {word: np.array(starts, np.int64) for word, starts in seeds.items()}
-        self.edits = np.array(self.allowed, np.int64)
-        self.lengths = lengths = np.array([len(data) for _, data in self.items], np.int64)
-        text = np.frombuffer(b"".join(data for _, data in self.items), np.uint8)
-        hashes = self.hashes(text, np.cumsum(lengths) - lengths, lengths)
-        self.order = np.argsort(hashes, axis=None)
-        self.sorted = hashes.ravel()[self.order]
-
-    def hashes(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """One hash per window (row) and repetition (column) of sampled steps of its walk."""
-        if not len(starts):
-            return np.zeros((0, REPETITIONS), np.uint64)
-        count = 2 * int(lengths.max())
-        walk = np.zeros((count, len(starts)), np.uint8)
-        order = np.argsort(-lengths, kind="stable")
-        at, ends = starts[order], (starts + lengths)[order]
-        text = np.append(text, np.uint8(0))
-        # Windows whose walk is not over yet come first.
-        for step, on in enumerate(np.searchsorted(-2 * lengths[order], -np.arange(count), "left").tolist()):
-            walk[step, :on] = np.where(at[:on] < ends[:on], text[np.minimum(at[:on], len(text) - 1)], 0)
-            at[:on] += self.moves[step][walk[step, :on]]
-        out = np.empty((len(starts), REPETITIONS), np.uint64)
-        rows = np.argsort(order)
-        for i, sampled in enumerate(self.steps):
-            value = lengths.astype(np.uint64) * np.uint64(64) + np.uint64(i)
-            for share in sampled:
-                seen = walk[(share * 2 * lengths).astype(np.int64), rows]
-                value = (value + seen + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-                value ^= value >> np.uint64(29)
-            out[:, i] = value
-        return out
-
-    def candidates(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> set[tuple[int, int]]:
-        """Window and item numbers that share a hash."""
-        hashes = self.hashes(text, starts, lengths)
-        low = np.searchsorted(self.sorted, hashes, "left")
-        windows, repetitions = np.nonzero(np.append(self.sorted, ~self.sorted[-1:])[low] == hashes)
-        low = low[windows, repetitions]
-        high = np.searchsorted(self.sorted, hashes[windows, repetitions], "right")
-        out = set()
-        for window, first, end in zip(windows.tolist(), low.tolist(), high.tolist()):
-            out.update((window, number) for number in (self.order[first:end] // REPETITIONS).tolist())
-        return out
+            step = max(1, len(data) // (edits + 2))
+            size = min(PIECE_BYTES, step)
+            values, starts = pieces.setdefault(size, ([], []))
+            for i in range(edits + 2):
+                place = min(i * step, len(data) - size)
+                values.append(int.from_bytes(data[place : place + size], "little"))
+                starts.append((number << 32) + _ORIGIN - place)
+        self.pieces = [Pieces(size, *found) for size, found in pieces.items()]
+
+    def places(self, text: bytes, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Where items may stand in joined texts that end at ``ends``: text, item number, first and last start."""
+        runs = np.frombuffer(text + bytes(7), np.uint8).astype(np.uint64)
+        for size in (1, 2, 4):
+            runs = runs[:-size] | runs[size:] << np.uint64(8 * size)
+        found = [pieces.find(runs) for pieces in self.pieces]
+        if not found:
+            return
+        placed, at = (np.concatenate(x) for x in zip(*found))
+        owner = np.searchsorted(ends, at, "right")
+        order = np.lexsort((placed, owner))
+        placed, owner = placed[order], owner[order]
+        number = placed >> 32
+        near = (number[1:] == number[:-1]) & (owner[1:] == owner[:-1]) & (np.diff(placed) <= self.edits[number[1:]])
+        edges = np.diff(np.concatenate([[0], near, [0]]).astype(np.int8))
+        first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        starts = (placed & 0xFFFFFFFF) - _ORIGIN
+        yield from zip(owner[first].tolist(), number[first].tolist(), starts[first].tolist(), starts[last].tolist())
 
     def may_hold(self, text: bytes, number: int) -> bool:
         """Whether ``text`` has enough grams of an item to hold it within the edits allowed."""
@@ -147,58 +136,36 @@ class Items:
         return len(own) - found <= GRAM_BYTES * self.allowed[number]
 
 
-def _windows(texts: list[str | None], items: Items) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Normal texts in runs, with their windows as (text, start, length) without repeats."""
-    data: list[bytes] = []
-    found, count = [np.zeros((0, 3), np.int64)], 0
-    for text in texts:
-        words = normal_words(text or "")
-        hits = [i for i, word in enumerate(words) if word in items.seeds]
-        if hits:
-            sizes = np.fromiter(map(len, words), np.int64, len(words))
-            starts = (np.cumsum(sizes + 1) - sizes - 1)[hits]
-            seeds = [items.seeds[words[i]] for i in hits]
-            placed = np.sort(np.concatenate(seeds) + np.repeat(starts, [len(s) for s in seeds]))
-            number = placed >> 32
-            near = (number[1:] == number[:-1]) & (np.diff(placed) <= items.edits[number[1:]])
-            use = items.alone[number]
-            use[1:] |= near
-            use[:-1] |= near
-            start, number = np.maximum((placed[use] & 0xFFFFFFFF) - _ORIGIN, 0), number[use]
-            start, length = np.divmod(np.unique(start << 32 | items.lengths[number]), 1 << 32)
-            found.append(np.stack([np.full(len(start), len(data)), start, length], axis=1))
-            count += len(start)
-        data.append(b" ".join(words) if hits else b"")
-        if count >= _CHUNK_WINDOWS:
-            yield data, np.concatenate(found)
-            data, found, count = [], found[:1], 0
-    yield data, np.concatenate(found)
-
-
 def leaks_of(texts: list[str | None], items: Items) -> list[list[dict]]:
     """Items found in each text, with the least number of edits."""
     out: list[list[dict]] = []
-    for data, windows in _windows(texts, items):
-        best: list[dict[int, int]] = [{} for _ in data]
-        shifts = np.cumsum([0, *map(len, data)])
-        joined = np.frombuffer(b"".join(data), np.uint8)
-        for at in range(0, len(windows), _CHUNK_WINDOWS):
-            part = windows[at : at + _CHUNK_WINDOWS]
-            starts = part[:, 1] + shifts[part[:, 0]]
-            lengths = part[:, 2]
-            for window, number in sorted(items.candidates(joined, starts, lengths)):
-                (item, wanted), allowed = items.items[number], items.allowed[number]
-                text, start, length = part[window].tolist()
-                if best[text].get(item, allowed + 1) == 0:
-                    continue
-                near = data[text][max(0, start - allowed) : start + length + allowed]
-                if not items.may_hold(near, number):
-                    continue
-                edits = edit_distance_within(wanted, near)
-                if edits <= allowed:
-                    best[text][item] = min(edits, best[text].get(item, edits))
-        out += [[{"item": i, "edits": e} for i, e in sorted(found.items())] for found in best]
-    return out
+    data: list[bytes] = []
+    size = 0
+    for text in texts:
+        data.append(b" ".join(normal_words(text or "")))
+        size += len(data[-1])
+        if size >= _CHUNK_BYTES:
+            out += _leaks_of_chunk(data, items)
+            data, size = [], 0
+    return out + _leaks_of_chunk(data, items)
+
+
+def _leaks_of_chunk(data: list[bytes], items: Items) -> list[list[dict]]:
+    best: list[dict[int, int]] = [{} for _ in data]
+    # No piece holds a line break, so none reaches from one text into the next.
+    ends = np.cumsum([len(d) + 1 for d in data])
+    for text, number, first, last in items.places(b"\n".join(data), ends):
+        (item, wanted), allowed = items.items[number], items.allowed[number]
+        if best[text].get(item, allowed + 1) == 0:
+            continue
+        shift = int(ends[text]) - len(data[text]) - 1
+        near = data[text][max(0, first - shift - allowed) : max(0, last - shift + len(wanted) + allowed)]
+        if not items.may_hold(near, number):
+            continue
+        edits = edit_distance_within(wanted, near)
+        if edits <= allowed:
+            best[text][item] = min(edits, best[text].get(item, edits))
+    return [[{"item": i, "edits": e} for i, e in sorted(found.items())] for found in best]
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
