@@ -5,24 +5,33 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def kept(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder in ``spark.checkpoint.dir`` and read it back.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``, which all executors share.
 
-    Later steps then neither repeat the work nor depend on any executor.  A
-    session without that setting, as in tests, gets a new temporary folder.
+    A local session without that setting gets a new temporary folder; on a cluster
+    that would lose data, so the setting is required there.
     """
-    spark = df.sparkSession
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if not shared:
+        if not spark.conf.get("spark.master").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="loglens-")
         spark.conf.set("spark.checkpoint.dir", shared)
-    path = f"{shared.rstrip('/')}/kept-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return shared.rstrip("/")
+
+
+def kept(df: DataFrame, *partitions: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, by folders of ``partitions`` if named.
+
+    Later steps then neither repeat the work nor depend on any executor.
+    """
+    path = f"{shared_folder(df.sparkSession)}/kept-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

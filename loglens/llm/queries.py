@@ -9,6 +9,7 @@ from loglens.llm import (
     language,
     leaks,
     likelihood,
+    line_runs,
     pieces,
     pseudonyms,
     secrets,
@@ -107,3 +108,9 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, and the hash of the rest."""
     found = suffixes.remove_repeats(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document stand in many others, and the hash of the rest."""
+    found = line_runs.drop_repeated_lines(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
