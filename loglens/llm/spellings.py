@@ -73,26 +73,20 @@ def _edges(spellings: DataFrame) -> DataFrame:
 
 
 def _first_edits(spellings: DataFrame, edges: DataFrame) -> DataFrame:
-    """States after one edit in the second half of a word, where the trie has more than that word.
+    """States after one edit in the second half of a word.
 
-    A replaced letter becomes a later one of the alphabet and no letter is inserted,
-    since the other word of the pair has the opposite edit.
+    A letter is deleted (the state stays at its node) or replaced by a later one of the
+    alphabet.  No letter is inserted, since the other word of a pair has the opposite edit.
     """
-    branches = edges.groupBy("parent").agg(F.collect_list(F.struct("letter", "node", "ahead")).alias("branches"))
-    nodes = edges.filter("words > 1").select("node", "ahead").join(branches, F.col("parent") == F.col("node"), "left")
-    last = F.length("spelled") - 1
-    position = F.explode(F.sequence(F.floor(F.length("spelled") / 2).cast("int"), last)).alias("position")
-    states = spellings.select("*", position).withColumn("node", _node(_first(F.col("position")))).join(nodes, "node")
-
-    at = F.col("position")
-    fits = _bit(_rest(at + 1))
-    deleted = F.struct(F.lit("").alias("letter"), F.col("node"), F.col("ahead"))
-    later = F.filter("branches", lambda b: b["letter"] > _letter(at))
-    ways = F.concat(F.array(deleted), F.coalesce(later, F.array().cast("array<struct<letter:string,node:long,ahead:long>>")))
-    ways = F.filter(ways, lambda way: way["ahead"].bitwiseAND(fits) != 0)
-    edited = F.concat(_first(at), F.col("way.letter"), _rest(at + 1))
-    return states.withColumn("way", F.explode(ways)).select(
-        "word", "n", "backwards", "spelled", (at + 1).alias("position"), F.col("way.node").alias("node"), edited.alias("edited")
+    stay = edges.filter("words > 1").select(F.col("node").alias("at"), F.lit("").alias("new"), "node", "ahead")
+    ways = stay.union(edges.select("parent", "letter", "node", "ahead"))
+    halves = F.sequence(F.floor(F.length("spelled") / 2).cast("int"), F.length("spelled") - 1)
+    place = F.col("position")
+    states = spellings.withColumn("position", F.explode(halves)).withColumn("at", _node(_first(place)))
+    fits = F.col("ahead").bitwiseAND(_bit(_rest(place + 1))) != 0
+    edited = states.join(ways, "at").filter(((F.col("new") == "") | (F.col("new") > _letter(place))) & fits)
+    return edited.select(
+        "n", "backwards", "spelled", (place + 1).alias("position"), "node", F.concat(_first(place), "new", _rest(place + 1)).alias("edited")
     )
 
 
@@ -102,7 +96,7 @@ def _next_level(states: DataFrame, edges: DataFrame) -> DataFrame:
     at = F.col("position")
     moved = states.join(down, (F.col("parent") == F.col("node")) & (F.col("letter") == _letter(at)))
     moved = moved.filter(F.col("ahead").bitwiseAND(_bit(_rest(at + 1))) != 0)
-    return moved.select("word", "n", "backwards", "spelled", (at + 1).alias("position"), F.col("below").alias("node"), "edited")
+    return moved.select("n", "backwards", "spelled", (at + 1).alias("position"), F.col("below").alias("node"), "edited")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -115,7 +109,7 @@ def near_words(words: DataFrame) -> DataFrame:
         F.struct(F.lit(False).alias("backwards"), F.col("word").alias("spelled")),
         F.struct(F.lit(True).alias("backwards"), F.reverse("word").alias("spelled")),
     )
-    spellings = words.select("word", "n", F.inline(directions))
+    spellings = words.select("n", F.inline(directions))
     edges = kept(_edges(spellings))
     states, ended = kept(_first_edits(spellings, edges)), []
     while not states.isEmpty():
@@ -123,9 +117,10 @@ def near_words(words: DataFrame) -> DataFrame:
         ended.append(states.filter(at_end))
         states = kept(_next_level(states.filter(~at_end), edges))
     found = functools.reduce(DataFrame.unionByName, ended, states)
-    near = F.when(F.col("backwards"), F.reverse("edited")).otherwise(F.col("edited"))
+    word, near = (F.when(F.col("backwards"), F.reverse(c)).otherwise(F.col(c)) for c in ("spelled", "edited"))
+    found = found.select(word.alias("word"), "n", near.alias("near")).distinct()
     known = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = kept(found.select("word", "n", near.alias("near")).distinct().join(known, "near").select("word", "n", "near", "near_n"))
+    pairs = kept(found.join(known, "near").select("word", "n", "near", "near_n"))
     return pairs.union(pairs.select("near", "near_n", "word", "n"))
 
 
