@@ -271,21 +271,12 @@ def database_report_job(
     kind: str = settings.REPORT_KIND,
     n: int = settings.TOP_N_PER_CITY,
 ) -> None:
-    """Replace one day of both database report tables.
+    """Replace one day of both database report tables in one transaction.
 
-    Both reports are computed and held first; then the day is deleted from
-    each table and the new rows appended.  Errors propagate.
+    A failure at any point leaves the old day in both.  Errors propagate.
     """
-    video = video_report_rows(clean, day, kind).persist()
-    city = city_report_rows(clean, day, kind, n).persist()
-    try:
-        video.count()
-        city.count()
-        jdbc.replace_days(spark, video, url, video_table, [day], properties)
-        jdbc.replace_days(spark, city, url, city_table, [day], properties)
-    finally:
-        video.unpersist()
-        city.unpersist()
+    reports_by_table = {video_table: video_report_rows(clean, day, kind), city_table: city_report_rows(clean, day, kind, n)}
+    jdbc.load_tables(spark, reports_by_table, url, [day], properties)
 
 
 def backfill_daily_reports(
@@ -300,25 +291,19 @@ def backfill_daily_reports(
 ) -> DataFrame:
     """Compute both reports for every day of the clean table and replace those
     days in the database, as ``database_report_job`` does for one day.  A day
-    without hits of ``kind`` loses its old rows.  Both reports are computed
-    before anything is deleted.
+    without hits of ``kind`` loses its old rows.  Both tables change in one
+    transaction.
 
     Returns the daily hit rows (``dt, cmsId, times``).
     """
-    hits = reports.content_hits(clean, kind).persist()
+    hits = reports.content_hits(clean, kind)
     city = reports.top_per_city(reports.city_content_hits(clean, kind), n).select(
         "dt", F.col("cmsId").alias("cms_id"), "city", "times", "times_rank"
-    ).persist()
-    try:
-        hits.count()
-        city.count()
-        days = [r["dt"] for r in clean.select("dt").distinct().collect()]
-        jdbc.replace_days(spark, hits.withColumnRenamed("cmsId", "cms_id"), url, video_table, days, properties)
-        jdbc.replace_days(spark, city, url, city_table, days, properties)
-    finally:
-        hits.unpersist()
-        city.unpersist()
-    return reports.content_hits(clean, kind)
+    )
+    days = [r["dt"] for r in clean.select("dt").distinct().collect()]
+    tables = {video_table: hits.withColumnRenamed("cmsId", "cms_id"), city_table: city}
+    jdbc.load_tables(spark, tables, url, days, properties)
+    return hits
 
 
 # --- maintaining the clean table ------------------------------------------------------------

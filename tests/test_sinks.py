@@ -136,3 +136,48 @@ def test_database_report_job_converges(spark, clean):
     assert v.where(F.col("dt") == "20240303").count() == reports.daily_content_hits(clean, "20240303").count()
     assert c.where(F.col("dt") == "20240303").count() == reports.top_content_per_city(clean, "20240303").count()
     assert c.where(F.col("dt") == "20240302").count() == 1
+
+
+def _report_tables(spark):
+    """A database with one old day and one other day in both report tables."""
+    url = derby_url()
+    video = spark.createDataFrame([("20240303", 1, 5), ("20240302", 9, 1)], "dt string, cms_id long, times long")
+    city = spark.createDataFrame([("20240303", 1, "X", 5, 1)], "dt string, cms_id long, city string, times long, times_rank int")
+    jdbc.append_rows(video, url, "v", DERBY, create_column_types="dt VARCHAR(8)")
+    jdbc.append_rows(city, url, "c", DERBY, create_column_types="dt VARCHAR(8)")
+    return url
+
+
+def _content(spark, url, table):
+    return sorted(tuple(r) for r in jdbc.read_table(spark, url, table, DERBY).collect())
+
+
+def test_rows_of_a_repeated_task_are_loaded_once(spark, monkeypatch):
+    url = _report_tables(spark)
+    new = spark.createDataFrame([("20240304", i // 2, 7) for i in range(20)], "dt string, cms_id long, times long")
+    append = jdbc.append_rows
+
+    def task_runs_again(rows, *rest):
+        append(rows, *rest)
+        append(rows.where("cms_id < 5"), *rest)  # what one task had committed already
+
+    monkeypatch.setattr(jdbc, "append_rows", task_runs_again)
+    jdbc.load_tables(spark, {"v": new}, url, (), DERBY)
+    assert _content(spark, url, "v") == sorted([("20240302", 9, 1), ("20240303", 1, 5), *(tuple(r) for r in new.collect())])
+
+
+def test_failure_between_delete_and_insert_keeps_the_old_day(spark, clean):
+    url = _report_tables(spark)
+    before = [_content(spark, url, table) for table in "vc"]
+    hits = jobs.video_report_rows(clean, "20240303")
+    # The second table gets a column that it doesn't have, which shows only after the first was changed.
+    wrong = jobs.city_report_rows(clean, "20240303").where("city = 'none'").withColumnRenamed("times_rank", "place")
+    with pytest.raises(Exception, match="place"):
+        jdbc.load_tables(spark, {"v": hits, "c": wrong}, url, ["20240303"], DERBY)
+    assert [_content(spark, url, table) for table in "vc"] == before
+
+
+def test_delete_days_from_two_tables(spark):
+    url = _report_tables(spark)
+    assert jdbc.delete_days(spark, url, ["v", "c"], ["20240303", "x' OR '1'='1"], DERBY) == 2
+    assert _content(spark, url, "v") == [("20240302", 9, 1)] and _content(spark, url, "c") == []
