@@ -84,3 +84,9 @@ def local_time_seconds(text: Column) -> Column:
 def day_of_local_time(text: Column) -> Column:
     """``yyyyMMdd`` day of local time text: its first ten characters without dashes."""
     return F.replace(text.substr(1, 10), F.lit("-"), F.lit(""))
+
+
+def is_calendar_day(day: Column) -> Column:
+    """True for a real day written ``yyyyMMdd``, except 19700101, which marks unreadable times."""
+    real = day.rlike(r"^[0-9]{8}\z") & F.try_to_date(day, settings.DAY_FORMAT).isNotNull()
+    return F.coalesce(real & (day != "19700101"), F.lit(False))

@@ -7,13 +7,16 @@ Per-day totals are tiny (one row per day) and are joined back; adaptive
 execution broadcasts them once their real size is known.
 """
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens import settings
-from loglens.functions.timefmt import fallback_local_time, is_local_time_text
+from loglens.functions.text import whole_match
+from loglens.functions.timefmt import day_of_local_time, fallback_local_time, is_calendar_day, is_local_time_text
+from loglens.operators import cleaning
 from loglens.operators.reports import content_hits
 
 # Content types cut from mobile-host URLs, whose prefix is one character shorter.
@@ -219,3 +222,42 @@ def report_reconciliation(clean: DataFrame, stored: DataFrame, kind: str = setti
     return joined.where(~F.coalesce(matches, F.lit(False))).select(
         "dt", "cmsId", "new_times", "stored_times", copies.alias("copies")
     )
+
+
+def visitor_retention(clean: DataFrame) -> DataFrame:
+    """Of the addresses first seen on a day, how many have requests so many days later.
+
+    Only calendar days count (see ``is_calendar_day``).  Each address is reduced to its set
+    of days before any shuffle.  Columns: ``first_dt, days_later, visitors, share``.
+    """
+    date = F.try_to_date("dt", settings.DAY_FORMAT)
+    seen = clean.where(is_calendar_day(F.col("dt"))).select("ip", date.alias("day"))
+    days = seen.groupBy("ip").agg(F.min("day").alias("first"), F.collect_set("day").alias("days"))
+    returns = days.select("first", F.explode("days").alias("day"))
+    counts = returns.groupBy("first", F.date_diff("day", "first").alias("days_later")).agg(F.count(F.lit(1)).alias("visitors"))
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("first"))
+    return counts.select(
+        F.date_format("first", settings.DAY_FORMAT).alias("first_dt"),
+        "days_later",
+        "visitors",
+        (F.col("visitors") / cohort).alias("share"),
+    )
+
+
+def any_host_hits(formatted: DataFrame, kind: str = settings.REPORT_KIND) -> DataFrame:
+    """Hits per day, host and content id of one type, whatever the host and scheme.
+
+    ``formatted`` are parsed lines of the formatted log.  The path must read ``/KIND/ID``,
+    where the id may end the URL or be followed by ``/``, ``?`` or ``#``.  A URL that begins
+    with the path has an empty host.  Columns: ``dt, host, cmsId, times``.
+    """
+    page = rf"^(?:https?://([^/?#]*))?/{re.escape(kind)}/([+-]?[0-9]+)(?:[/?#]|\z)"
+    lines = cleaning.filter_field_count(cleaning.filter_content_urls(formatted))
+    usable = whole_match(F.col("traffic"), "[+-]?[0-9]+").try_cast("bigint").isNotNull()
+    usable = usable & (F.length("time") >= 10) & ~F.col("url").contains("null") & F.col("url").rlike(page)
+    hits = lines.where(usable).select(
+        day_of_local_time(F.col("time")).alias("dt"),
+        F.regexp_extract("url", page, 1).alias("host"),
+        F.regexp_extract("url", page, 2).try_cast("bigint").alias("cmsId"),
+    )
+    return hits.where(F.col("cmsId").isNotNull()).groupBy("dt", "host", "cmsId").agg(F.count(F.lit(1)).alias("times"))

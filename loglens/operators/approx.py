@@ -2,7 +2,8 @@
 
 * distinct visitors: HyperLogLog++ (``approx_count_distinct``);
 * traffic percentiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy hitters: a frequent-items sketch (``approx_top_k``).
+* heavy hitters: a frequent-items sketch (``approx_top_k``);
+* visitors over any span of days: one stored HyperLogLog sketch per day and id.
 
 Each is a mergeable aggregation buffer, so Spark combines partial sketches on
 every task before the shuffle and no group is ever gathered in one place.
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens import settings
+from loglens.functions.timefmt import is_calendar_day
 
 # Relative standard deviation of the distinct-count sketch (2% keeps 95% of
 # estimates well within 10%).
@@ -76,3 +78,31 @@ def approx_top_content(
         F.col("_t.item").cast("bigint").alias("cmsId"),
         F.col("_t.count").cast("double").alias("est_times"),
     )
+
+
+def daily_visitor_sketches(clean: DataFrame, kind: str = settings.REPORT_KIND) -> DataFrame:
+    """Per day and content id: hits, and a sketch of the addresses.  Columns: ``dt, cmsId, hits, sketch``.
+
+    Store it by day; a new day adds its own rows and no old day is read again.
+    """
+    rows = clean.where((F.col("cmsType") == F.lit(kind)) & is_calendar_day(F.col("dt")))
+    return rows.groupBy("dt", "cmsId").agg(F.count(F.lit(1)).alias("hits"), F.hll_sketch_agg("ip").alias("sketch"))
+
+
+def visitors_over_days(sketches: DataFrame, days: int = 7) -> DataFrame:
+    """Hits and estimated distinct addresses per content id over the ``days`` days up to each day.
+
+    ``sketches`` are rows of ``daily_visitor_sketches``; every day among them ends a span.
+    Estimates have a standard error under 2 percent.  Columns: ``last_dt, cmsId, hits,
+    visitors_est``.
+    """
+    later = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    spans = sketches.select(F.try_to_date("dt", settings.DAY_FORMAT).alias("day"), "cmsId", "hits", "sketch", later.alias("later"))
+    spans = spans.withColumn("last_dt", F.date_format(F.date_add("day", F.col("later")), settings.DAY_FORMAT))
+    ends = sketches.select(F.col("dt").alias("last_dt")).distinct()
+    merged = spans.join(ends, "last_dt").groupBy("last_dt", "cmsId").agg(
+        F.sum("hits").alias("hits"), F.hll_union_agg("sketch").alias("sketch")
+    )
+    # A sketch merged with itself forgets the order in which it was filled.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).cast("double")
+    return merged.select("last_dt", "cmsId", "hits", estimate.alias("visitors_est"))

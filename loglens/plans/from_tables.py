@@ -66,6 +66,11 @@ def raw_log_daily_report(spark: SparkSession, folder: str, day: str = REPORT_DAY
     return jobs.raw_log_daily_report(_raw(spark, folder).select("value"), day, kind)
 
 
+def crawler_video_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Video hits per day from raw lines, and how many of them are crawlers'."""
+    return jobs.crawler_video_hits(_raw(spark, folder))
+
+
 def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per day that sit in a later hourly file than their own time."""
     return delivery.late_line_report(_raw(spark, folder))
@@ -150,6 +155,11 @@ def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.quarantine_rejected_lines(_outcomes(spark, folder))
 
 
+def any_host_video_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Video hits per day and host, mobile and https pages included."""
+    return analytics.any_host_hits(_formatted(spark, folder))
+
+
 # --- IP ranges -------------------------------------------------------------------
 
 def ip_range_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,6 +264,21 @@ def sessionize_ip_visits(spark: SparkSession, folder: str) -> DataFrame:
     return visits.sessionize_ip_visits(_clean(spark, folder))
 
 
+def next_video_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which video visitors open right after which."""
+    return visits.next_content_report(_clean(spark, folder))
+
+
+def landing_content_report(spark: SparkSession, folder: str) -> DataFrame:
+    """On which content visits begin, and how many end there."""
+    return visits.landing_content_report(_clean(spark, folder))
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many addresses come back so many days after their first."""
+    return analytics.visitor_retention(_clean(spark, folder))
+
+
 def top_content_all_days(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Top videos over all days, ties kept."""
     return analytics.top_content_all_days(_clean(spark, folder), n)

@@ -7,6 +7,9 @@ job reports alongside its output (lines rejected, rows kept) are collected
 with ``DataFrame.observe`` during the write itself, not by a second pass.
 """
 
+import functools
+import re
+import uuid
 from dataclasses import dataclass, field
 from typing import Dict, Optional
 
@@ -19,8 +22,9 @@ from loglens.operators import cleaning, reports
 from loglens.operators.fields import extract_access_fields
 from loglens.functions.once import with_columns_once
 from loglens.functions.text import field as array_field, split_fields
-from loglens.functions.timefmt import normalize_log_time
-from loglens.sinks import catalog, files, jdbc
+from loglens.functions.timefmt import day_of_local_time, is_calendar_day, normalize_log_time
+from loglens.functions.urls import CMS_ID, CMS_TYPE
+from loglens.sinks import catalog, files, jdbc, shared
 from loglens.sources.logs import parse_formatted_lines, read_clean_log
 
 
@@ -78,6 +82,7 @@ def clean_job(
     prefix: str = settings.SITE_PREFIX,
     one_file_per_day: bool = True,
     replace_days_only: bool = False,
+    load: Optional[str] = None,
 ) -> JobResult:
     """Clean formatted text lines into the day-partitioned Parquet table.
 
@@ -86,13 +91,15 @@ def clean_job(
     ranges are validated (an overlap raises), then the table at
     ``output_path`` is overwritten with one file per day folder.  With
     ``quarantine_path`` every rejected line is also written there, with its
-    origin and reason, for inspection and replay.  ``counts`` holds the number
+    origin and reason, for inspection and replay.  With ``load`` the rows are added
+    under that name to a table shared with other writers (see ``sinks.shared``) and
+    nothing is overwritten.  ``counts`` holds the number
     of lines per outcome (``kept``, ``no_keyword``, ``field_count`` and each
     reject reason).
     """
     origin = [c for c in ("file", "line_no") if c in formatted_lines.columns]
     parsed = parse_formatted_lines(formatted_lines.select(*origin, "value", F.col("value").alias("_line")), "_line")
-    result = _clean_and_write(parsed, ranges, output_path, keywords, prefix, one_file_per_day, replace_days_only)
+    result = _clean_and_write(parsed, ranges, output_path, keywords, prefix, one_file_per_day, replace_days_only, load)
     if quarantine_path:
         outcomes = cleaning.with_outcome(parsed, keywords, prefix)
         rejected = cleaning.quarantine_rejected_lines(outcomes, origin)
@@ -100,14 +107,17 @@ def clean_job(
     return result
 
 
-def _clean_and_write(parsed, ranges, output_path, keywords, prefix, one_file_per_day, replace_days_only):
+def _clean_and_write(parsed, ranges, output_path, keywords, prefix, one_file_per_day, replace_days_only, load=None):
     observation = Observation("clean_job")
     staged = cleaning.staged_outcomes(parsed, keywords, prefix)
     names = [settings.KEPT_OUTCOME, *settings.FILTER_OUTCOMES, *settings.REJECT_REASONS]
     metrics = [F.count(F.when(F.col("outcome") == name, 1)).alias(name) for name in names]
     observed = staged.observe(observation, *metrics)
     clean = cleaning.clean_from_staged(observed, ranges)
-    files.write_clean_log(clean, output_path, replace_days_only=replace_days_only, one_file_per_day=one_file_per_day)
+    if load:
+        shared.add_clean_rows(clean, output_path, load)
+    else:
+        files.write_clean_log(clean, output_path, replace_days_only=replace_days_only, one_file_per_day=one_file_per_day)
     return JobResult(None, _outcome_counts(observation))
 
 
@@ -135,8 +145,11 @@ def _token(index: int):
     return array_field(F.col("_tokens"), index)
 
 
-def formatted_from_tokens(tokens: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFrame:
-    """Formatted-log rows of tokenized raw lines with enough tokens (see ``raw_as_formatted``)."""
+def formatted_from_tokens(tokens: DataFrame, zone: str = settings.LOCAL_ZONE, keep=()) -> DataFrame:
+    """Formatted-log rows of tokenized raw lines with enough tokens (see ``raw_as_formatted``).
+
+    Columns named in ``keep`` stay in front.
+    """
     tokens = tokens.where(F.size("_tokens") >= settings.RAW_MIN_TOKENS)
     url = F.replace(_token(settings.RAW_URL_TOKEN), F.lit('"'), F.lit(""))
     line_rest = F.concat_ws("\t", url, _token(settings.RAW_TRAFFIC_TOKEN), _token(settings.RAW_IP_TOKEN))
@@ -149,7 +162,7 @@ def formatted_from_tokens(tokens: DataFrame, zone: str = settings.LOCAL_ZONE) ->
         "ip": array_field(F.col("_rest"), 2),
         "n_fields": F.size(F.col("_rest")) + 1,
     }
-    return with_columns_once(rest.select("time", "_rest"), parsed).drop("_rest")
+    return with_columns_once(rest.select(*keep, "time", "_rest"), parsed).drop("_rest")
 
 
 def raw_as_formatted(raw: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFrame:
@@ -188,6 +201,22 @@ def raw_to_clean_job(
     return result
 
 
+def crawler_video_hits(raw: DataFrame, words=settings.CRAWLER_WORDS, kind: str = settings.REPORT_KIND) -> DataFrame:
+    """Hits per day and content id of one type from raw lines, and how many of them are crawlers'.
+
+    A crawler's user agent (all tokens from the thirteenth on) contains one of ``words``,
+    whatever the case of its ASCII letters.  Columns: ``dt, cmsId, times, crawler_times``.
+    """
+    agent = F.array_join(F.slice("_tokens", settings.RAW_MIN_TOKENS + 1, F.size("_tokens")), " ")
+    crawler = agent.rlike("(?i)" + "|".join(re.escape(word) for word in words))
+    tokens = raw_tokens(raw).where(F.size("_tokens") >= settings.RAW_MIN_TOKENS).withColumn("crawler", crawler)
+    staged = cleaning.staged_outcomes(formatted_from_tokens(tokens, keep=["crawler"]))
+    hits = staged.where((F.col("outcome") == settings.KEPT_OUTCOME) & (F.col(CMS_TYPE) == F.lit(kind)))
+    return hits.groupBy(day_of_local_time(F.col("time")).alias("dt"), F.col(CMS_ID).alias("cmsId")).agg(
+        F.count(F.lit(1)).alias("times"), F.count(F.when(F.col("crawler"), 1)).alias("crawler_times")
+    )
+
+
 def raw_log_daily_report(
     raw: DataFrame,
     day: str,
@@ -223,6 +252,33 @@ def catalog_report_job(
     return spark.table(table)
 
 
+def write_day_version(clean: DataFrame, day: str, location: str, kind: str = settings.REPORT_KIND) -> str:
+    """Write one day's hits per content id to a new folder that no table reads yet; returns it."""
+    hits = reports.daily_content_hits(clean, day, kind)
+    return files.write_text_partition(hits, f"{location.rstrip('/')}/version={uuid.uuid4().hex}", "dt", day, ["cmsId", "times"])
+
+
+def republish_day(
+    spark: SparkSession,
+    clean: DataFrame,
+    day: str,
+    table: str,
+    location: str,
+    kind: str = settings.REPORT_KIND,
+) -> DataFrame:
+    """Publish one day of the catalog report while it is being read.
+
+    Every run writes a version of its own and then points the day's partition at it.
+    Queries find the old version or the new one, never a part, and a run that was stopped
+    is never read.  Old versions stay on disk for queries still reading them.  Returns
+    the table.
+    """
+    folder = write_day_version(clean, day, location, kind)
+    catalog.create_report_table(spark, table, location)
+    catalog.switch_day_partition(spark, table, day, folder)
+    return spark.table(table)
+
+
 def publish_all_days(
     spark: SparkSession,
     clean: DataFrame,
@@ -306,6 +362,32 @@ def backfill_daily_reports(
     return hits
 
 
+def expire_old_days(
+    spark: SparkSession,
+    first_day: str,
+    clean_table: str,
+    url: str,
+    properties: Optional[dict] = None,
+    report_tables=("day_video_topn_stat", "day_city_video_topn_stat"),
+) -> None:
+    """Remove all days before ``first_day`` from the clean table and the database reports.
+
+    ``clean_table`` is a catalog table partitioned by ``dt``; dropping a partition of a
+    managed table deletes its folder.  Only calendar days written ``yyyyMMdd`` expire, so
+    rows with an unreadable time stay.  The database changes in one transaction.  Running
+    this again changes nothing.
+    """
+    def expired(days: DataFrame) -> list:
+        old = days.distinct().where(is_calendar_day(F.col("dt")) & (F.col("dt") < F.lit(first_day)))
+        return [r["dt"] for r in old.collect()]
+
+    stored = [jdbc.read_table(spark, url, name, properties).select("dt") for name in report_tables]
+    jdbc.delete_days(spark, url, report_tables, expired(functools.reduce(DataFrame.union, stored)), properties)
+    partitions = catalog.table_partitions(spark, clean_table)
+    for day in expired(partitions.select(F.substring_index("partition", "dt=", -1).alias("dt"))):
+        catalog.drop_day_partition(spark, clean_table, day)
+
+
 # --- maintaining the clean table ------------------------------------------------------------
 
 def replace_clean_days(new_rows: DataFrame, table_path: str, one_file_per_day: bool = True) -> None:

@@ -535,7 +535,7 @@ located AS (SELECT typed.*, {_ip_number("typed.ip")} AS ipnum FROM typed WHERE r
 clean AS (
   SELECT l.url, t_type AS cmsType, t_id AS cmsId, CAST(l.traffic AS BIGINT) AS traffic, l.ip,
     CASE WHEN r.ip_start IS NOT NULL THEN r.city ELSE 'unknown' END AS city, l.time, t_dt AS dt,
-    l.file AS src_file
+    l.file AS src_file, l.line_no AS src_line
   FROM located l LEFT JOIN ip_ranges r ON l.ipnum BETWEEN r.ip_start AND r.ip_end
 )"""
 
@@ -562,3 +562,79 @@ RAW_LINE_TIMES = f"""
 WITH {_RAW_TOKENS}, {_RAW_TIMES}
 SELECT file, line_no, ip, log_time FROM raw_times
 """
+
+CRAWLER_VIDEO_HITS = f"""
+{_RAW_CLEAN},
+agents AS (
+  SELECT DISTINCT file, line_no, lower(regexp_extract(value, '^(?:[^ ]* ){{12}}(.*)$', 1)) AS agent FROM access_raw
+)
+SELECT dt, cmsId, count(*) AS times,
+  count(*) FILTER (WHERE contains(agent, 'bot') OR contains(agent, 'crawl') OR contains(agent, 'spider')) AS crawler_times
+FROM clean JOIN agents ON file = src_file AND line_no = src_line WHERE cmsType = 'video' GROUP BY dt, cmsId
+"""
+
+# Paths are cut and split here, where the library uses one pattern.
+ANY_HOST_VIDEO_HITS = f"""
+WITH {_TSV_FIELDS}, {_FILTERED},
+usable AS (
+  SELECT * FROM filtered WHERE regexp_full_match(traffic, '[+-]?[0-9]+') AND try_cast(traffic AS BIGINT) IS NOT NULL
+    AND length(time) >= 10 AND NOT contains(url, 'null')
+),
+pages AS (
+  SELECT time, regexp_extract(url, '^https?://([^/?#]*)', 1) AS host, regexp_replace(url, '^https?://[^/?#]*', '') AS path
+  FROM usable WHERE starts_with(url, 'http://') OR starts_with(url, 'https://')
+  UNION ALL SELECT time, '', url FROM usable WHERE starts_with(url, '/')
+),
+parts AS (
+  SELECT time, host, string_split(regexp_replace(regexp_extract(path, '^[^?#]*'), '^/', ''), '/') AS p FROM pages
+)
+SELECT replace(substr(time, 1, 10), '-', '') AS dt, host, try_cast(p[2] AS BIGINT) AS cmsId, count(*) AS times
+FROM parts WHERE p[1] = 'video' AND regexp_full_match(p[2], '[+-]?[0-9]+') AND try_cast(p[2] AS BIGINT) IS NOT NULL
+GROUP BY ALL
+"""
+
+# Rows with the number of their visit, over whole addresses.
+_VISIT_ROWS = SESSIONIZE_IP_VISITS[: SESSIONIZE_IP_VISITS.rindex("SELECT ip, min(time)")]
+
+NEXT_VIDEO_REPORT = f"""
+{_VISIT_ROWS},
+o AS (
+  SELECT cmsId, lead(cmsId) OVER (PARTITION BY ip, visit ORDER BY s, cmsId) AS next_id FROM n WHERE cmsType = 'video'
+),
+c AS (SELECT cmsId, next_id, count(*) AS times FROM o WHERE next_id <> cmsId GROUP BY cmsId, next_id)
+SELECT *, CAST(rank() OVER (PARTITION BY cmsId ORDER BY times DESC) AS INTEGER) AS times_rank FROM c
+"""
+
+LANDING_CONTENT_REPORT = f"""
+{_VISIT_ROWS},
+l AS (
+  SELECT ip, visit, cmsType, cmsId, row_number() OVER (PARTITION BY ip, visit ORDER BY s, cmsType, cmsId) AS place,
+    count(*) OVER (PARTITION BY ip, visit) = count(*) OVER (PARTITION BY ip, visit, cmsType, cmsId) AS bounce
+  FROM n
+)
+SELECT cmsType, cmsId, count(*) AS visits, count(*) FILTER (WHERE bounce) AS bounces,
+  count(*) FILTER (WHERE bounce) / count(*) AS bounce_share
+FROM l WHERE place = 1 GROUP BY cmsType, cmsId
+"""
+
+_CALENDAR_DAYS = r"""
+d AS (
+  SELECT *, try_strptime(dt, '%Y%m%d')::DATE AS day FROM access_clean
+  WHERE regexp_full_match(dt, '\d{8}') AND try_strptime(dt, '%Y%m%d') IS NOT NULL AND dt <> '19700101'
+)"""
+
+VISITOR_RETENTION = f"""
+WITH {_CALENDAR_DAYS},
+f AS (SELECT ip, day, min(day) OVER (PARTITION BY ip) AS first FROM d),
+c AS (SELECT first, CAST(day - first AS INTEGER) AS days_later, count(DISTINCT ip) AS visitors FROM f GROUP BY ALL)
+SELECT strftime(first, '%Y%m%d') AS first_dt, days_later, visitors,
+  visitors / (SELECT count(DISTINCT ip) FROM f WHERE f.first = c.first) AS share
+FROM c
+"""
+
+# Exact numbers, to which the estimates are compared.
+WEEKLY_UNIQUE_VISITORS = f"""
+WITH {_CALENDAR_DAYS}, v AS (SELECT * FROM d WHERE cmsType = 'video'), e AS (SELECT DISTINCT day AS last FROM v)
+SELECT strftime(last, '%Y%m%d') AS last_dt, cmsId, count(*) AS hits, count(DISTINCT ip) AS visitors
+FROM e JOIN v ON v.day BETWEEN e.last - 6 AND e.last GROUP BY last, cmsId
+"""

@@ -37,6 +37,9 @@ KEPT_OUTCOME = "kept"
 # City given to addresses that no IP range covers.
 UNKNOWN_CITY = "unknown"
 
+# Words that mark the user agent of a crawler.
+CRAWLER_WORDS = ("bot", "crawl", "spider")
+
 # Default report parameters.
 REPORT_KIND = "video"
 TOP_N_PER_CITY = 5
