@@ -15,13 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.vocabulary import LONGEST_PIECE, LONGEST_UNIT, ByteHashes, Lattices, Vocabulary, prefix_hashes
 
 #: Bytes of text sampled at once.
-CHUNK_BYTES = 3_000_000
+CHUNK_BYTES = 1_500_000
 _SPACE, _LINE_END = 32, 10
 _LIFT = 1e4
 
@@ -120,15 +121,24 @@ def encode_sampled(text: Column, key: Column, vocabulary: Vocabulary) -> Column:
 
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         lattices = Lattices(shared.value)
-        for texts, keys in batches:
+        for batch, keys in batches:
             seeds = _mix(keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
-            values, lengths = _encode(texts, seeds, lattices)
-            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=texts.is_null())
+            for start, stop in _stretches(batch):
+                texts = batch[start:stop]
+                values, lengths = _encode(texts, seeds[start:stop], lattices)
+                offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=texts.is_null())
 
     return F.arrow_udf(encode, "array<int>")(text, F.coalesce(key.cast("long"), F.lit(0).cast("long")))
 
 
+def _stretches(texts: pa.Array) -> list[tuple[int, int]]:
+    """Rows from and to, for stretches of about ``CHUNK_BYTES``, so that little output waits in a task."""
+    number = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // CHUNK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]
+    return list(zip(cuts, cuts[1:]))
+
+
 def _encode(texts: pa.Array, seeds: np.ndarray, lattices: Lattices) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of all texts in a row, and their count per text."""
     values, lengths = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
