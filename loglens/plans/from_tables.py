@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglens import schemas
 from loglens.functions.timefmt import normalize_log_time as _norm
-from loglens.operators import analytics, approx, cleaning, delivery, geo, reports, visits
+from loglens.operators import analytics, approx, audiences, cleaning, delivery, geo, reports, visits
 from loglens.plans import jobs
 from loglens.operators.fields import extract_access_fields as _extract
 from loglens.operators.fields import formatted_rows
@@ -274,6 +274,11 @@ def landing_content_report(spark: SparkSession, folder: str) -> DataFrame:
     return visits.landing_content_report(_clean(spark, folder))
 
 
+def related_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """For each video, those that share most of its audience."""
+    return audiences.related_content(_clean(spark, folder))
+
+
 def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many addresses come back so many days after their first."""
     return analytics.visitor_retention(_clean(spark, folder))

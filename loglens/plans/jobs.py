@@ -13,13 +13,13 @@ import uuid
 from dataclasses import dataclass, field
 from typing import Dict, Optional
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import schemas, settings
-from loglens.operators import cleaning, reports
+from loglens.operators import cleaning, geo, reports
 from loglens.operators.fields import extract_access_fields
+from loglens.functions.marks import is_marked, mark
 from loglens.functions.once import with_columns_once
 from loglens.functions.text import field as array_field, split_fields
 from loglens.functions.timefmt import day_of_local_time, is_calendar_day, normalize_log_time
@@ -399,20 +399,6 @@ def replace_clean_days(new_rows: DataFrame, table_path: str, one_file_per_day: b
     files.write_clean_log(new_rows, table_path, replace_days_only=True, one_file_per_day=one_file_per_day)
 
 
-def _is_marked(spark: SparkSession, path: str) -> bool:
-    """Whether ``_mark`` has finished a mark at ``path``."""
-    try:
-        return not spark.read.schema("id long").parquet(path).isEmpty()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-
-
-def _mark(spark: SparkSession, path: str) -> None:
-    spark.range(1).write.mode("overwrite").parquet(path)
-
-
 def refresh_late_days(
     spark: SparkSession,
     new_raw: DataFrame,
@@ -432,7 +418,7 @@ def refresh_late_days(
     Returns the report rows of these days.
     """
     days_path, ready, added = (f"{work_path.rstrip('/')}/{name}" for name in ("days", "ready", "added"))
-    if not _is_marked(spark, ready):
+    if not is_marked(spark, ready):
         new_clean = raw_clean_rows(new_raw, ranges).select(*schemas.CLEAN_COLUMNS).persist()
         try:
             days = [r["dt"] for r in new_clean.select("dt").distinct().collect()]
@@ -440,11 +426,11 @@ def refresh_late_days(
             files.write_clean_log(old_clean.union(new_clean), days_path, one_file_per_day=False)
         finally:
             new_clean.unpersist()
-        _mark(spark, ready)
+        mark(spark, ready)
     touched = read_clean_log(spark, days_path)
-    if not _is_marked(spark, added):
+    if not is_marked(spark, added):
         replace_clean_days(touched, clean_path, one_file_per_day=False)
-        _mark(spark, added)
+        mark(spark, added)
     days = [r["dt"] for r in touched.select("dt").distinct().collect()]
     touched = read_clean_log(spark, clean_path).where(F.col("dt").isin(*days))
     report = reports.content_hits(touched, kind)
@@ -458,3 +444,76 @@ def refresh_late_days(
     return spark.read.schema(schemas.DAILY_HITS).parquet(report_path).where(F.col("dt").isin(*days)).select(
         "dt", "cmsId", "times"
     )
+
+
+def refresh_cities(spark: SparkSession, ranges: DataFrame, clean_path: str, work_path: str) -> list:
+    """Look up the city of every stored clean row in a new edition of the IP ranges.
+
+    Only days in which a city changes are rewritten; their names are returned.  These days
+    are first written in full to ``work_path``, a folder for this edition alone, and then
+    put into the clean table, so a run that was stopped can be started again with the same
+    folder.  Overlapping ranges raise ``OverlappingRangesError`` before any change.
+    """
+    days_path, ready, added = (f"{work_path.rstrip('/')}/{name}" for name in ("days", "ready", "added"))
+    if not is_marked(spark, ready):
+        prepared = geo.prepare_ranges(spark, ranges, work_path)
+        found = geo.enrich_ip_city(read_clean_log(spark, clean_path), prepared, "ip", "_new_city")
+        changed = found.where(~F.col("city").eqNullSafe(F.col("_new_city"))).select("dt").distinct()
+        days = [r["dt"] for r in changed.collect()]
+        rows = found.where(F.col("dt").isin(*days)).withColumn("city", F.col("_new_city"))
+        files.write_clean_log(rows, days_path, one_file_per_day=False)
+        mark(spark, ready)
+    touched = spark.read.schema(schemas.CLEAN).parquet(days_path)
+    if not is_marked(spark, added):
+        replace_clean_days(touched, clean_path, one_file_per_day=False)
+        mark(spark, added)
+    return sorted(r["dt"] for r in touched.select("dt").distinct().collect())
+
+
+def erase_address(
+    spark: SparkSession,
+    ip: str,
+    clean_table: str,
+    work_path: str,
+    url: str,
+    properties: Optional[dict] = None,
+    video_table: str = "day_video_topn_stat",
+    city_table: str = "day_city_video_topn_stat",
+    kind: str = settings.REPORT_KIND,
+    n: int = settings.TOP_N_PER_CITY,
+) -> list:
+    """Remove a client address from the clean table and correct the reports of its days.
+
+    ``clean_table`` is a managed catalog table partitioned by ``dt``.  The remaining rows of
+    the days with ``ip`` are first written to ``work_path``, a folder for this request
+    alone.  The database days are replaced from them in one transaction, then the days of
+    the clean table; a day without other rows is dropped.  A run that was stopped can be
+    started again with the same folder and still corrects every day.  Other days stay
+    untouched.  Returns the corrected days.
+    """
+    days_path, left_path, ready, done = (f"{work_path.rstrip('/')}/{name}" for name in ("days", "left", "ready", "done"))
+    if not is_marked(spark, ready):
+        clean = spark.table(clean_table).select(*schemas.CLEAN_COLUMNS)
+        clean.where(F.col("ip") == F.lit(ip)).select("dt").distinct().write.mode("overwrite").parquet(days_path)
+        days = [r["dt"] for r in spark.read.schema("dt string").parquet(days_path).collect()]
+        others = clean.where(F.col("dt").isin(*days) & ~F.col("ip").eqNullSafe(F.lit(ip)))
+        files.write_clean_log(others, left_path, one_file_per_day=False)
+        mark(spark, ready)
+    days = sorted(r["dt"] for r in spark.read.schema("dt string").parquet(days_path).collect())
+    if days and not is_marked(spark, done):
+        left = spark.read.schema(schemas.CLEAN).parquet(left_path).select(*schemas.CLEAN_COLUMNS)
+        tables = {
+            video_table: reports.content_hits(left, kind).withColumnRenamed("cmsId", "cms_id"),
+            city_table: reports.top_per_city(reports.city_content_hits(left, kind), n).select(
+                "dt", F.col("cmsId").alias("cms_id"), "city", "times", "times_rank"
+            ),
+        }
+        jdbc.load_tables(spark, tables, url, days, properties)
+        replace_clean_days(left, catalog.table_location(spark, clean_table), one_file_per_day=False)
+        spark.catalog.refreshTable(clean_table)
+        filled = {r["dt"] for r in left.select("dt").distinct().collect()}
+        for day in days:
+            if day not in filled:
+                catalog.drop_day_partition(spark, clean_table, day)
+        mark(spark, done)
+    return days

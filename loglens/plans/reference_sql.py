@@ -638,3 +638,17 @@ WITH {_CALENDAR_DAYS}, v AS (SELECT * FROM d WHERE cmsType = 'video'), e AS (SEL
 SELECT strftime(last, '%Y%m%d') AS last_dt, cmsId, count(*) AS hits, count(DISTINCT ip) AS visitors
 FROM e JOIN v ON v.day BETWEEN e.last - 6 AND e.last GROUP BY last, cmsId
 """
+
+RELATED_VIDEOS = """
+WITH v AS (SELECT DISTINCT cmsId, ip FROM access_clean WHERE cmsType = 'video'),
+n AS (SELECT cmsId, count(*) AS size FROM v GROUP BY cmsId),
+p AS (
+  SELECT a.cmsId, b.cmsId AS related_id, count(*) AS shared
+  FROM v a JOIN v b ON a.ip = b.ip AND a.cmsId <> b.cmsId GROUP BY ALL HAVING count(*) >= 3
+),
+s AS (
+  SELECT p.*, shared / (a.size + b.size - shared) AS score
+  FROM p JOIN n a ON a.cmsId = p.cmsId JOIN n b ON b.cmsId = related_id
+)
+SELECT *, CAST(rank() OVER (PARTITION BY cmsId ORDER BY score DESC) AS INTEGER) AS score_rank FROM s QUALIFY score_rank <= 10
+"""

@@ -45,11 +45,6 @@ def write_clean_log(
     writer.parquet(path)
 
 
-def append_clean_log(clean: DataFrame, path: str) -> None:
-    """Append clean rows to the day-partitioned table at ``path``."""
-    clean.select(*schemas.CLEAN_COLUMNS).hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(path)
-
-
 def day_files(spark: SparkSession, path: str) -> DataFrame:
     """Per day folder of a partitioned table: data files and rows stored there.
 

@@ -78,7 +78,7 @@ def test_refresh_late_days_touches_only_new_days(spark, tmp_folder, monkeypatch)
 
     # The first run stops once the clean table has the late lines, before it says so.
     with monkeypatch.context() as patch:
-        mark = jobs._mark
+        mark = jobs.mark
 
         def stop(spark, path):
             if path.endswith("added"):
