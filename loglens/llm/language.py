@@ -19,12 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.words import WORD_LIMIT, WordNumbers, sums_by_length
+from loglens.llm.words import WordNumbers, sums_by_length
 
 #: Longest context, in bytes.
 CONTEXT_BYTES = 4
 #: Labelled documents a language's tree learns from.
 SAMPLE_DOCUMENTS = 400
+#: Distinct words, and distinct runs of bytes, whose code lengths a task remembers.
+WORD_LIMIT, GRAM_LIMIT = 250_000, 200_000
+#: Bytes of words coded at once.
+STRETCH_BYTES = 50_000
 #: The answer for texts without letters.
 UNDETERMINED = "und"
 
@@ -80,35 +84,57 @@ class WordCoder:
 
     def __init__(self, trees: ContextTrees):
         self.trees = trees
-        self.restart()
+        self.restart_words()
+        self.restart_grams()
 
-    def restart(self) -> None:
+    def restart_words(self) -> None:
         self.words = WordNumbers()
+        self.word_bits = np.zeros((0, len(self.trees.languages)))
+
+    def restart_grams(self) -> None:
         self.grams = WordNumbers()
         self.gram_bits = np.zeros((0, len(self.trees.languages)))
-        self.word_bits = np.zeros((0, len(self.trees.languages)))
 
     def bits(self, words: list[bytes]) -> np.ndarray:
         """Bits per word (row) and language (column)."""
         if len(self.words) > WORD_LIMIT:
-            self.restart()
+            self.restart_words()
         numbers = self.words.of(words)
-        self._code_fresh()
+        if fresh := self.words.take_fresh():
+            self.word_bits = _grown(self.word_bits, len(self.words), self._coded(fresh))
         return self.word_bits[numbers]
 
-    def _code_fresh(self) -> None:
-        fresh = self.words.take_fresh()
-        if not fresh:
-            return
+    def _coded(self, words: list[bytes]) -> np.ndarray:
+        """Bits of new words, a stretch of their bytes at a time."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        out = np.zeros((len(words), len(self.trees.languages)))
+        first, used = 0, 0  # the word that a stretch begins in, and how many of its bytes are coded
+        while first < len(words):
+            last = first + int(np.searchsorted(np.cumsum(lengths[first : first + STRETCH_BYTES]), STRETCH_BYTES + used, "right"))
+            if last > first:
+                out[first:last] += self._sums(words[first:last], used, None)
+                first, used = last, 0
+            else:
+                out[first] += self._sums(words[first : first + 1], used, used + STRETCH_BYTES)[0]
+                used += STRETCH_BYTES
+        return out
+
+    def _sums(self, words: list[bytes], start: int, end: int | None) -> np.ndarray:
+        """Bits of each word, of the first one from byte ``start`` on and of any up to byte ``end``."""
+        if len(self.grams) > GRAM_LIMIT:
+            self.restart_grams()
         cut: list[bytes] = []
-        for word in fresh:
+        lengths = []
+        for word in words:
             coded = b" " + word + b" "
-            cut += [coded[max(0, i - CONTEXT_BYTES) : i + 1] for i in range(1, len(coded))]
+            stop = len(coded) if end is None else min(end + 1, len(coded))
+            cut += [coded[max(0, i - CONTEXT_BYTES) : i + 1] for i in range(1 + start, stop)]
+            lengths.append(stop - 1 - start)
+            start = 0
         numbers = self.grams.of(cut)
         if new := self.grams.take_fresh():
             self.gram_bits = _grown(self.gram_bits, len(self.grams), [self.trees.bits(g) for g in new])
-        lengths = np.fromiter(map(len, fresh), np.int64, len(fresh)) + 1
-        self.word_bits = _grown(self.word_bits, len(self.words), sums_by_length(self.gram_bits[numbers], lengths))
+        return sums_by_length(self.gram_bits[numbers], np.array(lengths))
 
 
 def _grown(rows: np.ndarray, count: int, new) -> np.ndarray:
@@ -163,14 +189,14 @@ def identify_language(text: Column, trees: ContextTrees) -> Column:
     return F.arrow_udf(guess, _RESULT)(text)
 
 
-def unlike_limit(held_out: DataFrame, trees: ContextTrees) -> float:
+def unlike_limit(told: DataFrame) -> float:
     """``word_bits`` above which a text is in none of the languages.
 
-    Taken from labelled texts (text, lang) that taught the trees nothing: a
-    multiple of the median text's, in the language where that is highest.
-    Without such texts the limit is 8, the cost of bytes that nothing predicts.
+    Taken from labelled texts that taught the trees nothing, with their ``lang`` and what
+    ``identify_language`` ``told``: a multiple of the median text's, in the language where
+    that is highest.  Without such texts the limit is 8, the cost of bytes that nothing predicts.
     """
-    told = held_out.filter("lang IS NOT NULL").select("lang", identify_language(F.col("text"), trees).alias("told"))
+    told = told.filter("lang IS NOT NULL")
     usual = told.groupBy("lang").agg(F.percentile_approx("told.word_bits", 0.5).alias("bits")).agg(F.max("bits")).first()[0]
     return 8.0 if usual is None else UNLIKE_FACTOR * usual
 
