@@ -1,16 +1,22 @@
 """Passages of benchmark items inside documents, found despite small edits.
 
-Every item is cut into two more pieces than the edits allowed.  An edit changes
-one piece at most, so at least two stay intact, shifted against each other by
-no more bytes than there are edits.  Only places where two pieces stand that way
-can hold the item.  Each is confirmed by its exact edit distance, unless it lacks
-more short runs of the item's bytes than the edits can change.  So nothing within
-the edits allowed is missed, in scripts with or without spaces between words.
+A window of a text as long as an item takes random walks over its bytes (the embedding
+of Chakraborty, Goldenberg and Koucky), which turn a small edit distance into a small
+Hamming distance.  Hashes of a few sampled steps then meet those of the item.  Several
+independent walks, each sampled many times, reach the wanted recall.  Every window that
+meets its item is confirmed by exact edit distance, unless it lacks more short runs of
+the item's bytes than the edits allowed can change.
+
+Windows are placed by pieces of the items.  An item is cut into two more pieces than the
+edits allowed.  An edit changes one piece at most, so at least two stay intact, shifted
+against each other by no more bytes than there are edits.  Only places where two pieces
+stand that way can hold the item, in scripts with or without spaces between words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +25,9 @@ from pyspark.sql import functions as F
 
 #: Edits allowed, as a share of the item's bytes.
 EDIT_SHARE = 0.1
+#: Independent random walks, samples of each, and steps in a sample; together they find at
+#: least 99 of 100 passages that have as many edits as are allowed.
+WALKS, SAMPLES, SAMPLED_STEPS = 8, 16, 2
 #: Bytes of items held by a task at once; larger benchmarks are searched block by block.
 BLOCK_BYTES = 8_000_000
 #: Bytes in a gram; an edit changes at most so many grams of an item.
@@ -26,6 +35,7 @@ GRAM_BYTES = 4
 #: Most bytes of a piece that are compared when pieces are looked up.
 PIECE_BYTES = 8
 _CHUNK_BYTES = 1_000_000
+_CHUNK_PLACES = 1_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for place 0 where an item's number and a place share one integer; items may start before a text.
 _ORIGIN = 1 << 31
@@ -108,6 +118,33 @@ class Items:
                 values.append(int.from_bytes(data[place : place + size], "little"))
                 starts.append((number << 32) + _ORIGIN - place)
         self.pieces = [Pieces(size, *found) for size, found in pieces.items()]
+        random = np.random.default_rng(20)
+        longest = max((len(data) for _, data in self.items), default=0)
+        self.moves = random.integers(0, 2, (2 * longest, WALKS, 256), dtype=np.int8)
+        self.samples = random.random((WALKS, SAMPLES, SAMPLED_STEPS))
+        self.hashes = np.zeros((len(self.items), WALKS, SAMPLES, SAMPLED_STEPS), np.uint8)
+        order = np.argsort([len(data) for _, data in self.items], kind="stable")
+        for at in range(0, len(order), _CHUNK_PLACES):  # items of like length walk together
+            part = order[at : at + _CHUNK_PLACES]
+            self.hashes[part] = self.walked([self.items[i][1] for i in part], part)
+
+    def walked(self, windows: list[bytes], numbers: np.ndarray) -> np.ndarray:
+        """Bytes read at the sampled steps of every walk over windows as long as the items of ``numbers``."""
+        lengths = np.array([len(self.items[i][1]) for i in numbers], np.int64)
+        width = int(lengths.max(initial=0)) + 1
+        text = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in windows), np.uint8)
+        at = np.repeat(np.arange(len(windows))[:, None] * width, WALKS, axis=1)
+        ends, walks = at + width - 1, np.arange(WALKS)
+        seen = np.zeros((2 * width, len(windows), WALKS), np.uint8)
+        for step in range(2 * width - 2):
+            seen[step] = text[at]
+            at = np.minimum(at + self.moves[step][walks, seen[step]], ends)
+        steps = (self.samples * 2 * lengths[:, None, None, None]).astype(np.int64)
+        return seen[steps, np.arange(len(windows))[:, None, None, None], walks[:, None, None]]
+
+    def meet(self, windows: list[bytes], numbers: np.ndarray) -> np.ndarray:
+        """Whether each window shares a whole sample with its item."""
+        return (self.walked(windows, numbers) == self.hashes[numbers]).all(axis=3).any(axis=(1, 2))
 
     def places(self, text: bytes, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Where items may stand in joined texts that end at ``ends``: text, item number, first and last start."""
@@ -154,20 +191,37 @@ def _leaks_of_chunk(data: list[bytes], items: Items) -> list[list[dict]]:
     best: list[dict[int, int]] = [{} for _ in data]
     # No piece holds a line break, so none reaches from one text into the next.
     ends = np.cumsum([len(d) + 1 for d in data])
-    for text, number, first, last in items.places(b"\n".join(data), ends):
-        (item, wanted), allowed = items.items[number], items.allowed[number]
-        if best[text].get(item, allowed + 1) == 0:
-            continue
-        shift = int(ends[text]) - len(data[text]) - 1
-        near = data[text][max(0, first - shift - allowed) : max(0, last - shift + len(wanted) + allowed)]
-        if not items.may_hold(near, number):
-            continue
-        edits = edit_distance_within(wanted, near)
-        if edits <= allowed:
-            best[text][item] = min(edits, best[text].get(item, edits))
+    places = items.places(b"\n".join(data), ends)
+    while part := list(islice(places, _CHUNK_PLACES)):
+        for text, number, first, last in _met(part, data, ends, items):
+            (item, wanted), allowed = items.items[number], items.allowed[number]
+            if best[text].get(item, allowed + 1) == 0:
+                continue
+            near = data[text][max(0, first - allowed) : max(0, last + len(wanted) + allowed)]
+            if not items.may_hold(near, number):
+                continue
+            edits = edit_distance_within(wanted, near)
+            if edits <= allowed:
+                best[text][item] = min(edits, best[text].get(item, edits))
     return [[{"item": i, "edits": e} for i, e in sorted(found.items())] for found in best]
 
 
+def _met(places: list[tuple], data: list[bytes], ends: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """Those of ``places`` with a window that meets its item, with starts counted within the text."""
+    windows, numbers, owner, found = [], [], [], []
+    for text, number, first, last in places:
+        shift = int(ends[text]) - len(data[text]) - 1
+        first, last = first - shift, last - shift
+        for start in {first, (first + last) // 2, last}:
+            start = max(0, start)
+            windows.append(data[text][start : start + len(items.items[number][1])])
+            numbers.append(number)
+            owner.append(len(found))
+        found.append((text, number, first, last))
+    met = np.unique(np.array(owner)[items.meet(windows, np.array(numbers))])
+    yield from (found[i] for i in met.tolist())
+
+
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
     """The items of ``benchmark`` (item_id, text) in blocks of bounded size; nulls are left out."""
     rows = benchmark.select("item_id", "text").filter("item_id IS NOT NULL AND text IS NOT NULL").distinct()
