@@ -24,8 +24,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     trees = language.learn_trees(docs.filter(~held_out))
-    limit = language.unlike_limit(docs.filter(held_out), trees)
-    told = docs.withColumn("told", language.identify_language(F.col("text"), trees))
+    told = kept(docs.select(*COLUMNS, language.identify_language(F.col("text"), trees).alias("told")))
+    limit = language.unlike_limit(told.filter(held_out))
     known = told.filter((F.col("told.lang_pred") != language.UNDETERMINED) & (F.col("told.word_bits") <= limit))
     return known.withColumn("lang", F.col("told.lang_pred")).select(*COLUMNS)
 
