@@ -38,6 +38,7 @@ class ByteHashes:
     """64-bit hashes of any stretch of a byte array, from one running sum."""
 
     def __init__(self, data: np.ndarray):
+        self.data = data
         self.back = powers(_INVERSE, len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=self.sums[1:])
