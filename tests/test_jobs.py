@@ -85,7 +85,7 @@ def test_refresh_late_days_touches_only_new_days(spark, tmp_folder, monkeypatch)
                 raise OSError("stopped")
             mark(spark, path)
 
-        patch.setattr(jobs, "_mark", stop)
+        patch.setattr(jobs, "mark", stop)
         with pytest.raises(OSError, match="stopped"):
             refresh()
     for _ in range(2):
