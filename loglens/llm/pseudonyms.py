@@ -108,16 +108,16 @@ def _date(text: str, permute: Permutation) -> str | None:
     return None
 
 
-def _email(text: str, permute: Permutation) -> str | None:
-    local, _, domain = text.partition("@")
-    letters = re.sub("[^a-z]", "", local.lower())
-    digits = re.sub("[^0-9]", "", local)
+def _characters(text: str, permute: Permutation, purpose: str) -> str:
+    """``text`` with its letters replaced by letters of the same case and its digits by digits."""
+    letters = re.sub("[^a-z]", "", text.lower())
+    digits = re.sub("[^0-9]", "", text)
     number = 0
     for c in letters:
         number = number * 26 + ord(c) - 97
-    number = permute(number * 10 ** len(digits) + int(digits or 0), 26 ** len(letters) * 10 ** len(digits), "email")
+    number = permute(number * 10 ** len(digits) + int(digits or 0), 26 ** len(letters) * 10 ** len(digits), purpose)
     out = []
-    for c in reversed(local):
+    for c in reversed(text):
         if c.isdecimal() and c.isascii():
             number, left = divmod(number, 10)
             out.append(str(left))
@@ -126,7 +126,27 @@ def _email(text: str, permute: Permutation) -> str | None:
             out.append(chr(left + (65 if c.isupper() else 97)))
         else:
             out.append(c)
-    return "".join(reversed(out)) + "@" + domain
+    return "".join(reversed(out))
+
+
+def _email(text: str, permute: Permutation) -> str | None:
+    local, _, domain = text.partition("@")
+    return _characters(local, permute, "email") + "@" + domain
+
+
+def _account(text: str, permute: Permutation) -> str | None:
+    plain = text.replace(" ", "")
+    country, own = plain[:2], plain[4:]
+    if _remainder(own + plain[:4]) != 1:
+        return None
+    new = _characters(own, permute, f"account {country}")
+    following = iter(f"{country}{98 - _remainder(new + country + '00'):02d}{new}")
+    return "".join(c if c == " " else next(following) for c in text)
+
+
+def _remainder(account: str) -> int:
+    """Remainder by 97 of an account number whose letters count from 10 to 35."""
+    return int("".join(str(int(c, 36)) for c in account)) % 97
 
 
 def _whole(text: str) -> list[tuple[int, int]]:
@@ -146,6 +166,13 @@ def _phone_parts(text: str) -> list[tuple[int, int]]:
     return [(0, end) for count, end in likely if count <= 15]
 
 
+def _account_parts(text: str) -> list[tuple[int, int]]:
+    """The beginning of ``text`` that has the length of its country's account numbers."""
+    usual = _ACCOUNT_LENGTHS.get(text[:2])
+    ends = [i for i, c in enumerate(text, 1) if c != " "]
+    return [(0, ends[usual - 1])] if usual and len(ends) >= usual else []
+
+
 def _card_parts(text: str) -> list[tuple[int, int]]:
     """Parts of a run of digit groups that may be a card number, likely layouts and first digits first.
 
@@ -171,6 +198,12 @@ def _card_parts(text: str) -> list[tuple[int, int]]:
 
 #: Digits after the country code, where a country has one length.
 _NATIONAL_DIGITS = {"1": 10, "7": 10, "31": 9, "33": 9, "34": 9, "41": 9, "48": 9, "52": 10, "61": 9, "86": 11, "91": 10}
+#: Characters of an international bank account number, by country.
+_ACCOUNT_LENGTHS = {
+    "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18,
+    "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IT": 27, "LT": 20, "LU": 20, "LV": 21, "NL": 18,
+    "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SE": 24, "SI": 19, "SK": 24, "TR": 26,
+}
 _CARD_LAYOUTS = ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3), (4, 3, 3, 3))
 
 #: Kinds of value in order of precedence: name, pattern of the stretches that
@@ -178,16 +211,18 @@ _CARD_LAYOUTS = ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3), (4, 3, 3,
 #: of a part or returns nothing when it is not valid.
 KINDS: tuple[tuple[str, str, Callable[[str], list[tuple[int, int]]], Callable[[str, Permutation], str | None]], ...] = (
     ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _whole, _email),
+    ("account", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}", _account_parts, _account),
     ("address", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _whole, _address),
     ("date", r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\1[0-9]{4})(?![0-9])", _whole, _date),
     ("social", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _whole, _social),
     ("phone", r"\+[0-9]+(?:[ .-]?(?:\([0-9]{1,4}\)|[0-9]+))*", _phone_parts, _phone),
     ("phone", r"(?<![0-9A-Za-z])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", _whole, _phone),
+    ("phone", r"(?<![0-9A-Za-z+.,/-])0[1-9](?:([ .-]?)[0-9]{2})(?:\1[0-9]{2}){3}(?![0-9A-Za-z]|[ .,/-][0-9])", _whole, _phone),
     ("card", r"(?<![0-9A-Za-z])[0-9]+(?:[ -][0-9]+)*(?![0-9A-Za-z])", _card_parts, _card),
 )
 
 _HINT = re.compile("@|[0-9][^A-Za-z]{0,3}[0-9]")
-_COUNTS = ("n_email", "n_address", "n_date", "n_social", "n_card", "n_phone")
+_COUNTS = ("n_email", "n_address", "n_date", "n_social", "n_card", "n_phone", "n_account")
 _TYPE = pa.struct([("text", pa.string()), *((name, pa.int64()) for name in _COUNTS)])
 _RESULT = "struct<text:string," + ",".join(f"{name}:long" for name in _COUNTS) + ">"
 

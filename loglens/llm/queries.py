@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from loglens.llm import (
     vocabulary,
 )
 
-#: Session setting with the key of pseudonyms; without it a public key is used, fit for trials only.
+#: Session setting with the secret key of pseudonyms.
 PSEUDONYM_KEY = "spark.loglens.pseudonymKey"
 
 
@@ -44,8 +47,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The secret key of pseudonyms, from the session's settings."""
-    return spark.conf.get(PSEUDONYM_KEY, "trial key").encode()
+    """The secret key of pseudonyms, from the session's settings.
+
+    Without that setting a random key is made once per process; its pseudonyms
+    are linked with each other, but not with those of other runs.
+    """
+    given = spark.conf.get(PSEUDONYM_KEY, None)
+    return given.encode() if given else _random_key()
+
+
+@functools.cache
+def _random_key() -> bytes:
+    return os.urandom(32)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
