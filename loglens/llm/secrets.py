@@ -44,6 +44,9 @@ ALLOWED = (
     r".*(?:abcdefghijkl|ABCDEFGHIJKL|0123456789).*",
 )
 
+# Words, numbers and words with a short number, as file and page names are made of.
+_NAME_PART = re.compile("[A-Z]?[a-z]*[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]+")
+
 _ORDER = {kind: place for place, kind in enumerate(["assign", "access", "hex", "entropy"])}
 _NAMES = ("passw", "secret", "token", "api")
 # Twenty or more characters of the base64 alphabets.
@@ -103,13 +106,29 @@ def character_class(string: str) -> str | None:
     return "both cases" if upper and lower else "joined"
 
 
+def judged_parts(string: str) -> list[tuple[int, str]]:
+    """What of ``string`` may be a key, with its place: all of it, or single parts of a path or name.
+
+    A string is a path or name when marks part it and words or numbers make up half of it.
+    """
+    parts = [(m.start(), m[0]) for m in re.finditer("[A-Za-z0-9]+", string)]
+    plain = sum(len(part) for _, part in parts if _NAME_PART.fullmatch(part))
+    if len(parts) < 2 or 2 * plain < sum(len(part) for _, part in parts):
+        return [(0, string)]
+    return [(at, part) for at, part in parts if len(part) >= WINDOW]
+
+
 def entropy_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, str]]:
     """Spans of random-looking strings that are not allowed."""
     out = []
     for m in _CANDIDATE.finditer(text):
-        kind = character_class(m[0])
-        if kind and not allowed.fullmatch(m[0]):
-            out += [(m.start() + a, m.start() + b, "entropy") for a, b in random_windows(m[0], ENTROPY_LIMITS[kind])]
+        if allowed.fullmatch(m[0]):
+            continue
+        for at, part in judged_parts(m[0]):
+            kind = character_class(part)
+            if kind and not allowed.fullmatch(part):
+                start = m.start() + at
+                out += [(start + a, start + b, "entropy") for a, b in random_windows(part, ENTROPY_LIMITS[kind])]
     return out
 
 
