@@ -53,9 +53,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``resolved``: headers of the response, updated by the revisit's own;
     - ``changed``: ETag, Last-Modified or digest, where both records have them,
       differ; so the earlier response is not the one meant;
+    - ``unconfirmed``: the records have none of these in common, so nothing
+      shows that the earlier response is the one meant;
     - ``missing``: no earlier response, or no URL or time to look for one.
 
-    The last two have null headers, and ``missing`` has no source either.  Of
+    The last three have null headers, and ``missing`` has no source either.  Of
     responses with equal times the greatest record_id counts; a response at the
     revisit's own time is not earlier.
     """
@@ -88,14 +90,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     lost = known.filter((F.col("kind") == "revisit") & ~usable)
     found = found.unionByName(lost.select("record_id", "url", "time", "digest", "headers"), allowMissingColumns=True)
 
-    def differs(a: Column, b: Column) -> Column:
-        return F.coalesce(a != b, F.lit(False))
-
-    changed = differs(F.col("digest"), F.col("source.digest"))
+    same = [F.col("digest") == F.col("source.digest")]
     for name in ("etag", "last-modified"):
         mine, theirs = (F.regexp_replace(F.element_at(h, name), "^W/", "") for h in (F.col("headers"), F.col("source.headers")))
-        changed = changed | differs(mine, theirs)
-    outcome = F.when(F.col("source").isNull(), "missing").when(changed, "changed").otherwise("resolved")
+        same.append(mine == theirs)
+    agreed = F.least(*same)  # false before true; null when the records share no validator
+    outcome = (
+        F.when(F.col("source").isNull(), "missing")
+        .when(agreed.isNull(), "unconfirmed")
+        .when(agreed, "resolved")
+        .otherwise("changed")
+    )
     new = F.map_filter("headers", lambda name, _: ~name.isin(*FIXED_HEADERS))
     old = F.map_filter("source.headers", lambda name, _: ~F.map_contains_key(new, name))
     return found.select(
