@@ -7,17 +7,21 @@ on.  There, the text after and before each anchor is put in suffix order by
 deep-shallow sorting: multikey quicksort compares the first bytes, and blind
 tries order what still agrees after them.  Neighbours' common prefixes then tell,
 for every string around an anchor, whether it occurs elsewhere.
+
+A passage may stand in a large part of all texts.  So each task first settles
+what it sees twice itself, and passes on one witness of it for the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.components import kept
 from loglens.llm.vocabulary import ByteHashes
 
 #: Length of the strings that may occur only once.
@@ -31,6 +35,8 @@ SIDE = PLACES - 1
 BUCKET_BYTES = 4_000_000
 #: Bytes of anchors that a task gathers before it deals them out.
 RECORD_BYTES = 8_000_000
+#: Places of a long text worked on at once.
+STRETCH = 1_000_000
 #: Bytes compared before blind tries take over.
 SHALLOW = 16
 
@@ -38,9 +44,19 @@ SHALLOW = 16
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of anchors in one text, and the hashes of their strings."""
     count = len(data) - ANCHOR_BYTES + 1
-    if len(data) < STRING_BYTES:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    starts = np.arange(count)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for at in range(0, count if len(data) >= STRING_BYTES else 0, STRETCH):
+        # Neighbours on both sides have a say in what is an anchor.
+        first, last = max(0, at - SIDE), min(count, at + STRETCH + SIDE)
+        places, hashes = _anchors(data[first : last + ANCHOR_BYTES - 1])
+        own = (places + first >= at) & (places + first < at + STRETCH)
+        found.append((places[own] + first, hashes[own]))
+    places, hashes = zip(*found)
+    return np.concatenate(places), np.concatenate(hashes)
+
+
+def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.arange(len(data) - ANCHOR_BYTES + 1)
     hashes = ByteHashes(data)(starts, starts + ANCHOR_BYTES)
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
     # The least hash of each run of PLACES neighbours, by doubling the run.
@@ -160,7 +176,7 @@ def _by_document(doc: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
     cuts = np.flatnonzero(np.append(True, np.diff(doc) != 0)[: len(doc)])
     ends = [*cuts[1:].tolist(), len(doc)]
     packed = [values[a:b].tobytes() for a, b in zip(cuts.tolist(), ends)]
-    return pa.table({"doc_id": pa.array(doc[cuts], pa.int64()), name: pa.array(packed, pa.binary())})
+    return pa.table({"key": pa.array(doc[cuts], pa.int64()), name: pa.array(packed, pa.binary())})
 
 
 def _records(table: pa.Table, kind: np.dtype) -> np.ndarray:
@@ -170,41 +186,109 @@ def _records(table: pa.Table, kind: np.dtype) -> np.ndarray:
 def _repeated(table: pa.Table) -> pa.Table:
     """Anchors of one bucket whose string occurs more than once, per document."""
     found = _records(table, _ANCHOR)
-    _, which, times = np.unique(found["hash"], return_inverse=True, return_counts=True)
-    found = found[times[which] > 1]
+    settled = found["state"] == SETTLED
+    rest = found[~settled]
+    _, which, times = np.unique(rest["hash"], return_inverse=True, return_counts=True)
+    found = np.concatenate([found[settled], rest[(times[which] > 1) & (rest["state"] == OPEN)]])
     return _by_document(found["doc"], found["place"], "places")
 
 
 def _covered(table: pa.Table) -> pa.Table:
     """Stretches of text around the anchors of one bucket that occur elsewhere, per document."""
     found = _records(table, _SURROUNDED)
+    settled = found[found["state"] == SETTLED]
+    found = found[found["state"] != SETTLED]
     found = found[np.argsort(found["hash"], kind="stable")]
     group = np.cumsum(np.append(0, np.diff(found["hash"]) != 0))[: len(found)]
     place = found["place"].astype(np.int64)
     rest = found["size"] - place - ANCHOR_BYTES
     again = repeated_around(found["before"], found["after"], group, place, rest)
     # Strings around one anchor overlap, so they cover one stretch.
-    has = again.any(axis=1)
+    has = again.any(axis=1) & (found["state"] == OPEN)
     first = place[has] - (SIDE - again[has, ::-1].argmax(axis=1))
     last = place[has] - again[has].argmax(axis=1) + STRING_BYTES
-    return _by_document(found["doc"][has], np.stack([first, last], axis=1), "spans")
+    doc = np.concatenate([found["doc"][has], settled["doc"]])
+    whole = settled["place"].astype(np.int64)
+    first, last = np.concatenate([first, whole - SIDE]), np.concatenate([last, whole + STRING_BYTES])
+    return _by_document(doc, np.stack([first, last], axis=1), "spans")
 
 
-_ANCHOR = np.dtype([("hash", np.uint64), ("doc", np.int64), ("place", np.int32)])
+#: States of a record: still to be judged, there only to be seen by others, known to repeat.
+OPEN, WITNESS, SETTLED = range(3)
+_ANCHOR = np.dtype([("hash", np.uint64), ("doc", np.int64), ("place", np.int32), ("state", np.uint8)])
 _SURROUNDED = np.dtype([*_ANCHOR.descr, ("size", np.int32), ("before", np.uint8, SIDE), ("after", np.uint8, SIDE)])
 
 
-def _dealt(records: Iterator[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Records by bucket of their hash, a few megabytes at a time, one row for each bucket."""
+def _surroundings(key: int, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Records of the anchors at ``places`` of one text, with the bytes on both sides."""
+    first, last = places[0] - SIDE, places[-1] + ANCHOR_BYTES + SIDE
+    near = np.pad(data[max(0, first) : last], (max(0, -first), max(0, last - len(data))))
+    at = places - first
+    own = np.zeros(len(places), _SURROUNDED)
+    own["hash"] = ByteHashes(near)(at, at + ANCHOR_BYTES)
+    own["doc"], own["place"], own["size"] = key, places, len(data)
+    own["before"] = near[(at - SIDE)[:, None] + np.arange(SIDE)]
+    own["after"] = near[(at + ANCHOR_BYTES)[:, None] + np.arange(SIDE)]
+    return own
+
+
+def _without(data: memoryview, spans: np.ndarray) -> tuple[int, int, int, bytes]:
+    """Size of a text, bytes and runs removed with ``spans`` (first, end), and what is left."""
+    first, last = spans[np.argsort(spans[:, 0], kind="stable")].T
+    last = np.maximum.accumulate(last)
+    apart = first[1:] > last[:-1]
+    starts = first[np.append(True, apart)[: len(first)]]
+    ends = last[np.append(apart, True)[: len(last)]]
+    rest = b"".join(data[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(data)]))
+    return len(data), len(data) - len(rest), len(starts), rest
+
+
+def _same_anchor(found: np.ndarray) -> np.ndarray:
+    return found["hash"]
+
+
+def _same_surroundings(found: np.ndarray) -> np.ndarray:
+    """Equal numbers for anchors with equal bytes all around; each one near an end of its text has its own."""
+    number = np.ascontiguousarray(found["hash"]).view(np.uint8).reshape(-1, 8)
+    around = np.concatenate([number, found["before"], found["after"]], axis=1)
+    _, which = np.unique(around.view(f"V{around.shape[1]}").ravel(), return_inverse=True)
+    inside = (found["place"] >= SIDE) & (found["size"] - found["place"] >= STRING_BYTES)
+    return np.where(inside, which, -1 - np.arange(len(found)))
+
+
+def _settled(found: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """``found`` with those settled whose number in ``same`` occurs twice, and a witness of each such number.
+
+    Settled records have no bytes left to compare, and go to buckets by document.
+    """
+    _, first, which, times = np.unique(same, return_index=True, return_inverse=True, return_counts=True)
+    witnesses = found[first[times > 1]]
+    witnesses["state"] = WITNESS
+    again = times[which] > 1
+    done = np.zeros(int(again.sum()), found.dtype)
+    done["doc"], done["place"], done["state"] = found["doc"][again], found["place"][again], SETTLED
+    done["hash"] = (done["doc"].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return np.concatenate([found[~again], witnesses, done])
+
+
+def _dealt(
+    records: Iterator[np.ndarray], buckets: int, same: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Records by bucket of their hash, a few megabytes at a time, one row for each bucket.
+
+    ``same`` numbers records; those with equal numbers repeat each other.
+    """
     waiting, size = [], 0
     for found in records:
         waiting.append(found)
         size += found.nbytes
         if size >= RECORD_BYTES:
-            yield _by_bucket(np.concatenate(waiting), buckets)
+            found = np.concatenate(waiting)
+            yield _by_bucket(_settled(found, same(found)), buckets)
             waiting, size = [], 0
     if size:
-        yield _by_bucket(np.concatenate(waiting), buckets)
+        found = np.concatenate(waiting)
+        yield _by_bucket(_settled(found, same(found)), buckets)
 
 
 def _by_bucket(found: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -222,66 +306,58 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     elsewhere, in the same text or another; all strings are judged before
     anything is removed.  Returns doc_id, n_bytes, n_removed, n_spans and
     ``kept``, the bytes left, which may cut a character.  A null text counts as
-    empty, and texts shorter than the string stay whole.  Each row needs a
-    ``doc_id`` of its own; rows without one are left out.
+    empty, and texts shorter than the string stay whole.  Rows that repeat a
+    ``doc_id``, or have none, count as texts of their own.
     """
-    data = docs.filter("doc_id IS NOT NULL").select(
-        "doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data")
-    )
-    size = data.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    data = docs.select(F.col("doc_id").cast("long"), text.alias("data"))
+    total = data.agg(
+        F.sum(F.octet_length("data")).alias("size"), F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")
+    ).first()
+    if total["rows"] == total["ids"]:
+        data = data.withColumn("key", F.col("doc_id"))
+    else:
+        data = kept(data.withColumn("key", F.monotonically_increasing_id()))
+    buckets = 1 + (total["size"] or 0) // BUCKET_BYTES
 
     def picked_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["data"]):
+            for key, text in zip(batch["key"].to_pylist(), batch["data"]):
                 places, hashes = anchors(np.frombuffer(text.as_buffer(), np.uint8))
-                own = np.empty(len(places), _ANCHOR)
-                own["hash"], own["doc"], own["place"] = hashes, doc, places
+                own = np.zeros(len(places), _ANCHOR)
+                own["hash"], own["doc"], own["place"] = hashes, key, places
                 yield own
 
     def surrounded(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        edge = np.zeros(SIDE, np.uint8)
         for batch in batches:
-            for doc, text, packed in zip(batch["doc_id"].to_pylist(), batch["data"], batch["all_places"]):
+            for key, text, packed in zip(batch["key"].to_pylist(), batch["data"], batch["all_places"]):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
-                places = np.concatenate([np.frombuffer(p, np.int32) for p in packed.as_py()]).astype(np.int64)
-                own = np.empty(len(places), _SURROUNDED)
-                own["hash"] = ByteHashes(data)(places, places + ANCHOR_BYTES)
-                own["doc"], own["place"], own["size"] = doc, places, len(data)
-                padded = np.concatenate([edge, data, edge])
-                own["before"] = padded[places[:, None] + np.arange(SIDE)]
-                own["after"] = padded[places[:, None] + np.arange(SIDE) + SIDE + ANCHOR_BYTES]
-                yield own
+                places = np.sort(np.concatenate([np.frombuffer(p, np.int32) for p in packed.as_py()])).astype(np.int64)
+                for part in np.split(places, np.flatnonzero(np.diff(places // STRETCH)) + 1):
+                    yield _surroundings(key, data, part)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _dealt(picked_anchors(batches), buckets)
+        return _dealt(picked_anchors(batches), buckets, _same_anchor)
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _dealt(surrounded(batches), buckets)
+        return _dealt(surrounded(batches), buckets, _same_surroundings)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text, packed in zip(batch["data"], batch["all_spans"].to_pylist()):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                change = np.zeros(len(data) + 1, np.int64)
-                for spans in packed or ():
-                    first, last = np.frombuffer(spans, np.int64).reshape(-1, 2).T
-                    np.add.at(change, first, 1)
-                    np.add.at(change, last, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                runs = int(np.count_nonzero(np.diff(np.append(0, gone.astype(np.int8))) == 1))
-                out.append((len(data), int(gone.sum()), runs, data[~gone].tobytes()))
+            out = [
+                _without(memoryview(text.as_buffer()), np.frombuffer(b"".join(spans or ()), np.int64).reshape(-1, 2))
+                for text, spans in zip(batch["data"], batch["all_spans"].to_pylist())
+            ]
             if out:
                 columns = [pa.array(c) for c in zip(*out)]
                 yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     picked = data.mapInArrow(pick, "bucket long, records binary")
-    repeated = picked.groupBy("bucket").applyInArrow(_repeated, "doc_id long, places binary")
-    places = repeated.groupBy("doc_id").agg(F.collect_list("places").alias("all_places"))
-    near = data.join(places, "doc_id").mapInArrow(surround, "bucket long, records binary")
-    spans = near.groupBy("bucket").applyInArrow(_covered, "doc_id long, spans binary")
-    spans = spans.groupBy("doc_id").agg(F.collect_list("spans").alias("all_spans"))
-    return data.join(spans, "doc_id", "left").mapInArrow(
+    repeated = picked.groupBy("bucket").applyInArrow(_repeated, "key long, places binary")
+    places = repeated.groupBy("key").agg(F.collect_list("places").alias("all_places"))
+    near = data.join(places, "key").mapInArrow(surround, "bucket long, records binary")
+    spans = near.groupBy("bucket").applyInArrow(_covered, "key long, spans binary")
+    spans = spans.groupBy("key").agg(F.collect_list("spans").alias("all_spans"))
+    return data.join(spans, "key", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
