@@ -314,10 +314,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     total = data.agg(
         F.sum(F.octet_length("data")).alias("size"), F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")
     ).first()
+    ids = None
     if total["rows"] == total["ids"]:
-        data = data.withColumn("key", F.col("doc_id"))
+        data = data.withColumnRenamed("doc_id", "key")
     else:
-        data = kept(data.withColumn("key", F.monotonically_increasing_id()))
+        ids = kept(data.withColumn("key", F.monotonically_increasing_id()))
+        data = ids.select("key", "data")
     buckets = 1 + (total["size"] or 0) // BUCKET_BYTES
 
     def picked_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -350,7 +352,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             ]
             if out:
                 columns = [pa.array(c) for c in zip(*out)]
-                yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                yield pa.record_batch([batch["key"], *columns], ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
     picked = data.mapInArrow(pick, "bucket long, records binary")
     repeated = picked.groupBy("bucket").applyInArrow(_repeated, "key long, places binary")
@@ -358,6 +360,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     near = data.join(places, "key").mapInArrow(surround, "bucket long, records binary")
     spans = near.groupBy("bucket").applyInArrow(_covered, "key long, spans binary")
     spans = spans.groupBy("key").agg(F.collect_list("spans").alias("all_spans"))
-    return data.join(spans, "key", "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    # Both joins read the same columns of the texts, so these are shuffled once.
+    left = data.join(spans, "key", "left").mapInArrow(
+        cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+    return left.withColumnRenamed("key", "doc_id") if ids is None else ids.select("key", "doc_id").join(left, "key").drop("key")
