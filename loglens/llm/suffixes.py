@@ -316,7 +316,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ).first()
     ids = None
     if total["rows"] == total["ids"]:
-        data = data.withColumnRenamed("doc_id", "key")
+        # No key is null here; saying so keeps both joins' shuffle of the texts the same.
+        data = data.withColumnRenamed("doc_id", "key").filter("key IS NOT NULL")
     else:
         ids = kept(data.withColumn("key", F.monotonically_increasing_id()))
         data = ids.select("key", "data")
