@@ -11,6 +11,10 @@ words are entered forwards and backwards and an edit is only tried in the second
 half of a word, where few words share what was read; the first half is the second
 half of the word read backwards.  Each edge also carries a mask of 64 bits with the
 spellings that follow it, and states whose remaining letters aren't among them end.
+
+Word tables take far more room in memory than in their files, and a word's states more
+than the word.  So joins name their kind: all shuffle both sides, except that few
+remaining states are sent to the edges.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from loglens.llm.components import kept
 
 #: A run of letters.
 LETTERS = r"[A-Za-zÀ-ÿ]"
+#: Letters in the words of all states, up to which the states are sent to every task.
+BROADCAST_LETTERS = 1_000_000
 
 
 def word_counts(texts: DataFrame, least_chars: int = 5, least_count: int = 3) -> DataFrame:
@@ -84,14 +90,15 @@ def _first_edits(spellings: DataFrame, edges: DataFrame) -> DataFrame:
     place = F.col("position")
     states = spellings.withColumn("position", F.explode(halves)).withColumn("at", _node(_first(place)))
     fits = F.col("ahead").bitwiseAND(_bit(_rest(place + 1))) != 0
-    edited = states.join(ways, "at").filter(((F.col("new") == "") | (F.col("new") > _letter(place))) & fits)
+    edited = states.join(ways.hint("merge"), "at").filter(((F.col("new") == "") | (F.col("new") > _letter(place))) & fits)
     return edited.select(
         "n", "backwards", "spelled", (place + 1).alias("position"), "node", F.concat(_first(place), "new", _rest(place + 1)).alias("edited")
     )
 
 
-def _next_level(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """The states moved down by the next letter of their word, where the trie has it."""
+def _next_level(states: DataFrame, edges: DataFrame, letters: int) -> DataFrame:
+    """The states, with ``letters`` in all, moved down by the next letter of their word, where the trie has it."""
+    states = states.hint("broadcast" if letters <= BROADCAST_LETTERS else "merge")
     down = edges.select("parent", "letter", F.col("node").alias("below"), "ahead")
     at = F.col("position")
     moved = states.join(down, (F.col("parent") == F.col("node")) & (F.col("letter") == _letter(at)))
@@ -112,15 +119,15 @@ def near_words(words: DataFrame) -> DataFrame:
     spellings = words.select("n", F.inline(directions))
     edges = kept(_edges(spellings))
     states, ended = kept(_first_edits(spellings, edges)), []
-    while not states.isEmpty():
+    while letters := states.agg(F.sum(F.length("spelled"))).first()[0]:
         at_end = F.col("position") == F.length("spelled")
         ended.append(states.filter(at_end))
-        states = kept(_next_level(states.filter(~at_end), edges))
+        states = kept(_next_level(states.filter(~at_end), edges, letters))
     found = functools.reduce(DataFrame.unionByName, ended, states)
     word, near = (F.when(F.col("backwards"), F.reverse(c)).otherwise(F.col(c)) for c in ("spelled", "edited"))
     found = found.select(word.alias("word"), "n", near.alias("near")).distinct()
     known = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = kept(found.join(known, "near").select("word", "n", "near", "near_n"))
+    pairs = kept(found.join(known.hint("merge"), "near").select("word", "n", "near", "near_n"))
     return pairs.union(pairs.select("near", "near_n", "word", "n"))
 
 
@@ -132,7 +139,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """
     roots = kept(forms.select("word", F.col("form").alias("root")))
     while True:
-        further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
+        further = roots.select(F.col("word").alias("root"), F.col("root").alias("further")).hint("merge")
         if roots.join(further, "root", "left_semi").isEmpty():
             return roots
         roots = kept(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root")))
@@ -153,7 +160,7 @@ def spelling_variants(texts: DataFrame, least_chars: int = 5, least_count: int =
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     usual = -F.col("best.less") >= 2 * F.col("n")
     found = kept(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word",
             F.when(usual, F.col("best.near")).alias("form"),
             "n",
@@ -162,6 +169,6 @@ def spelling_variants(texts: DataFrame, least_chars: int = 5, least_count: int =
         )
     )
     roots = _roots(found.filter("form is not null"))
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -57,3 +57,14 @@ def test_chains_ties_and_long_words(spark):
     assert result["zzzzz"] == ("zzzzx", "zzzzx", 3, 2, 6)
     assert result[long[1:]] == (long, long, 3, 1, 9)
     assert found(spark, [None]) == {}
+
+
+def test_states_of_all_words_are_not_broadcast(spark):
+    """However small the words' files are; only few remaining states may be."""
+    words = [(3, False, "abcde"), (3, False, "abcdf"), (3, True, "edcba"), (3, True, "fdcba")]
+    words = spark.createDataFrame(words, "n long, backwards boolean, spelled string")
+    edges = spellings.kept(spellings._edges(words))
+    states = spellings._first_edits(words, edges)
+    many = spellings._next_level(states, edges, spellings.BROADCAST_LETTERS + 1)
+    for found in (states, many):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
