@@ -34,8 +34,8 @@ from loglens.llm.words import WORD_LIMIT
 CHUNK_BYTES = 3_000_000
 #: Most frequent words that every task holds; the counts of all others are joined.
 COMMON_WORDS = 100_000
-#: Steps of expectation maximisation; all but the last use one of ``FIT_SHARE`` distinct words.
-FIT_STEPS, FIT_SHARE = 5, 16
+#: Steps of expectation maximisation.
+FIT_STEPS = 5
 #: Stands for the end of a text among the words' hashes, and its share beside spelled words.
 END, END_SHARE = 0, 0.01
 
@@ -257,13 +257,12 @@ def _fitted(old: np.ndarray, expected: np.ndarray) -> np.ndarray:
 def fit_pieces(words: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
     """``vocabulary`` with weights re-estimated from distinct ``words`` (word, spelling).
 
-    Every step of expectation maximisation works with one fixed set of weights.  The last
-    one sums the expected uses over all words, those before it over a fixed share of them.
+    Every step of expectation maximisation works with one fixed set of weights and sums
+    the expected uses over all words.
     """
     spelled = words.filter("spelling IS NOT NULL").select(F.col("word").alias("doc_id"), F.col("spelling").alias("data"))
-    some = kept(spelled.filter(F.pmod("doc_id", F.lit(FIT_SHARE)) == 0))
-    for step in range(FIT_STEPS):
-        expected = _expected_uses(some if step < FIT_STEPS - 1 else spelled, vocabulary)
+    for _ in range(FIT_STEPS):
+        expected = _expected_uses(spelled, vocabulary)
         vocabulary = replace(vocabulary, log_weights=_fitted(vocabulary.log_weights.astype(np.float64), expected))
     return vocabulary
 

@@ -1,5 +1,7 @@
 """Scores of made-up texts must follow from the table alone."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -17,3 +19,18 @@ def test_partitions_do_not_change_scores(spark):
         scores.append({r["doc_id"]: r["score"] for r in found})
     assert scores[0] == pytest.approx(scores[1], rel=1e-9)
     assert len(scores[0]) == len(rows)
+
+
+def test_every_step_fits_pieces_to_all_words(spark):
+    random = np.random.default_rng(5)
+    known = ["".join(map(chr, random.integers(97, 123, random.integers(2, 12)))) for _ in range(200)]
+    words = likelihood.distinct_words([" ".join(known).encode()])
+    fitted = start = vocabulary.read_vocabulary()
+    for _ in range(likelihood.FIT_STEPS):
+        lattices = vocabulary.Lattices(fitted)
+        weights = lattices.log_weights.astype(np.float64)
+        expected = likelihood.Segmentations(words, lattices).expected_pieces(weights)
+        fitted = replace(fitted, log_weights=likelihood._fitted(weights, expected))
+    rows = [(int(key), bytearray(spelling)) for key, spelling in zip(words.keys, words.spellings())]
+    table = spark.createDataFrame(rows, "word long, spelling binary").repartition(3)
+    assert likelihood.fit_pieces(table, start).log_weights == pytest.approx(fitted.log_weights, rel=1e-9)
