@@ -42,6 +42,8 @@ PERCENT = 75
 BUCKET_SIGNATURES = 1_000_000
 #: Most shingles that signatures may do without.
 FREQUENT_SHINGLES = 300_000
+#: Documents that a frequent shingle is in at least.
+FREQUENT_FROM = 50
 #: Bits of a parity sketch, and of a second one for sets too large for the first to tell apart.
 SKETCH_BITS, WIDE_BITS = 512, 8192
 #: Shingles from which a set has the second sketch.
@@ -178,21 +180,46 @@ def _contents(
     return hashes, (cell >> np.uint64(32)).astype(np.int64)
 
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """The most frequent shingles of a twentieth of ``docs``, sorted; at most ``FREQUENT_SHINGLES``.
+def _marks(shingles: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each shingle, followed by 32 more bits that tell it from others there."""
+    bucket = (shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    return bucket << np.uint64(32) | shingles & np.uint64(0xFFFFFFFF)
 
-    They only save work: any choice gives the same links.
+
+def frequent_shingles(docs: DataFrame, buckets: int) -> np.ndarray:
+    """Marks of the most frequent shingles of ``docs``, sorted; at most ``FREQUENT_SHINGLES``.
+
+    They are in at least ``FREQUENT_FROM`` documents.  They only save work: any choice
+    gives the same links.  Counts are added up in ``buckets`` of the domain.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, shingles, _ in _set_chunks(batches):
-            values, times = np.unique(shingles, return_counts=True)
-            yield pa.record_batch({"shingle": values.view(np.int64), "times": times})
-
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(20)) == 0)
-    counts = _documents(sample).mapInArrow(spread, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("n"))
-    top = counts.filter("n > 2").orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES)
-    return np.sort(top.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+            marks, times = np.unique(_marks(shingles, buckets), return_counts=True)
+            cuts = np.searchsorted(marks >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+            marks, times = marks.astype(np.uint32), times.astype(np.uint32)
+            rows = [
+                (int(b), marks[cuts[b] : cuts[b + 1]].tobytes(), times[cuts[b] : cuts[b + 1]].tobytes())
+                for b in np.flatnonzero(np.diff(cuts))
+            ]
+            if rows:
+                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["bucket", "marks", "times"])
+
+    counts = _documents(docs).mapInArrow(spread, "bucket long, marks binary, times binary")
+    top = counts.groupBy("bucket").applyInArrow(_frequent, "mark long, n long")
+    top = top.orderBy(F.desc("n"), "mark").limit(FREQUENT_SHINGLES)
+    return np.sort(top.select("mark").toArrow()["mark"].to_numpy().view(np.uint64))
+
+
+def _frequent(table: pa.Table) -> pa.Table:
+    """Marks of one bucket that are in at least ``FREQUENT_FROM`` documents, and in how many."""
+    marks, times = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table[c]]) for c in ("marks", "times"))
+    order = np.argsort(marks)
+    marks = marks[order]
+    starts = np.flatnonzero(np.append(True, marks[1:] != marks[:-1]))
+    n = np.add.reduceat(times[order], starts, dtype=np.int64)
+    many = n >= FREQUENT_FROM
+    return pa.table({"mark": table["bucket"][0].as_py() << 32 | marks[starts[many]].astype(np.int64), "n": n[many]})
 
 
 def _group(table: pa.Table) -> pa.Table:
@@ -224,7 +251,7 @@ def _group(table: pa.Table) -> pa.Table:
 
 def _groups(docs: DataFrame, buckets: int) -> DataFrame:
     """Groups of distinct sets that share a signature."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, buckets))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.append(shared.value, np.uint64(2**64 - 1))
@@ -235,7 +262,8 @@ def _groups(docs: DataFrame, buckets: int) -> DataFrame:
                 chosen = np.zeros(len(keys), bool)
                 chosen[once[at : at + (1 << 16)]] = True
                 own = shingles[np.repeat(chosen, counts)]
-                known = frequent[np.searchsorted(frequent, own)] == own
+                marks = _marks(own, buckets)
+                known = frequent[np.searchsorted(frequent, marks)] == marks
                 values, owner = signatures(own, counts[chosen], known)
                 bucket = (values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
                 order = np.argsort(bucket, kind="stable")
