@@ -2,6 +2,7 @@
 (an in-memory Derby database inside the Spark JVM)."""
 
 import os
+import time
 import uuid
 
 import pytest
@@ -166,6 +167,15 @@ def test_rows_of_a_repeated_task_are_loaded_once(spark, monkeypatch):
     assert _content(spark, url, "v") == sorted([("20240302", 9, 1), ("20240303", 1, 5), *(tuple(r) for r in new.collect())])
 
 
+def test_time_of_a_load_does_not_grow_with_the_square_of_its_rows(spark):
+    url = _report_tables(spark)
+    new = spark.range(40_000).selectExpr("'20240304' dt", "id cms_id", "7L times")
+    start = time.monotonic()
+    jdbc.load_tables(spark, {"v": new}, url, (), DERBY)
+    assert time.monotonic() - start < 60  # comparing all pairs of rows takes minutes
+    assert jdbc.read_table(spark, url, "v", DERBY).where("dt = '20240304'").distinct().count() == 40_000
+
+
 def test_failure_between_delete_and_insert_keeps_the_old_day(spark, clean):
     url = _report_tables(spark)
     before = [_content(spark, url, table) for table in "vc"]
